@@ -11,11 +11,11 @@ one inside the session's checkpoint folder when none is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.plans import marts, star, views
-from starloom.schema import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, STORE, SUPPLIER, LINEAGE_FIELDS, SOURCE_FIELDS
-from starloom.sources.landing import clean_records_view, conform_to_headers, csv_records, landed_records
+from starloom.plans import checks, jobs, marts, star, views
+from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SUPPLIER
+from starloom.sources.landing import clean_records_view, conform_to_headers, landed_records
+from starloom.sources.store import publish, scratch_folder
 from starloom.sources.tables import read_table
 
 
@@ -252,3 +252,81 @@ def vw_quality_lowest_rated_products(spark: SparkSession, root: str) -> DataFram
 
 def vw_quality_most_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
     return views.vw_quality_most_reviewed_products(report_product_quality(spark, root), 10)
+
+
+# ------------------------------------------------------------------ checks
+
+
+def _raw_with_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return star.raw_landing(_records(spark, root), with_lineage=True)
+
+
+def _keyed(spark: SparkSession, root: str) -> DataFrame:
+    return star.with_business_keys(typed_records(spark, root))
+
+
+def record_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine list: records with numeric or date text that cannot be typed; stored, then read back."""
+    folder = out or scratch_folder(spark, "quarantine")
+    return publish(checks.record_validation(_raw_with_lineage(spark, root)), folder, "quarantine")
+
+
+def entity_versions(spark: SparkSession, root: str) -> DataFrame:
+    return checks.entity_versions(_keyed(spark, root))
+
+
+def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_sales(_raw_with_lineage(spark, root))
+
+
+def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
+    return checks.hash_collision_check(_keyed(spark, root))
+
+
+def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:
+    return checks.approx_country_customers(checks.with_customer_key_only(typed_records(spark, root)))
+
+
+def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    return checks.approx_monthly_customers(checks.with_customer_key_only(typed_records(spark, root)))
+
+
+# -------------------------------------------------------------------- jobs
+
+
+def star_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Whole first job into `warehouse` (a fresh folder by default); rows per written table."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    stored = jobs.star_build(_records(spark, root), read_table(spark, root, "landing_files"), target)
+    return jobs.row_counts(stored)
+
+
+def marts_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Whole second job. Without a warehouse holding a star, the first job runs first into a fresh one."""
+    target = warehouse
+    if target is None:
+        target = scratch_folder(spark, "warehouse")
+        jobs.star_build(_records(spark, root), read_table(spark, root, "landing_files"), target)
+    return jobs.row_counts(jobs.marts_build(spark, target))
+
+
+def row_count_audit(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rows of the raw table, the seven star tables and the six marts, stored as a table."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    stored = jobs.star_build(_records(spark, root), read_table(spark, root, "landing_files"), target)
+    stored.update(jobs.marts_build(spark, target))
+    return publish(jobs.row_counts(stored), target, "row_count_audit")
+
+
+def mart_publish(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the six marts with declared schemas and sort keys; rows per mart."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    s = _star(spark, root)
+    frames = jobs.build_marts({**s.tables()})
+    return jobs.row_counts(jobs.publish_marts(frames, target))
+
+
+def fact_partitioned_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fact written partitioned by sale month; rows per month partition."""
+    folder = out or scratch_folder(spark, "fact-by-month")
+    return jobs.fact_month_partitions(_star(spark, root).fact, folder)
