@@ -26,14 +26,11 @@ from starloom.plans.star import (
     with_business_keys,
 )
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
+from starloom.sources.csv import NoCsvFilesError
 from starloom.sources.landing import csv_files
 from starloom.sources.store import publish, read_current
 
 
-class NoCsvFilesError(RuntimeError):
-    """The landing folder holds no CSV file to load."""
-
-
 def require_csv_files(landing_files: DataFrame) -> None:
     """Fail before anything is written when no landing file is a CSV file."""
     if not csv_files(landing_files).limit(1).take(1):

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import checks, jobs, marts, star, views
 from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SUPPLIER
-from starloom.sources.landing import clean_records_view, conform_to_headers, landed_records
+from starloom.sources import csv
+from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, landed_records
 from starloom.sources.store import publish, scratch_folder
 from starloom.sources.tables import read_table
 
@@ -330,3 +331,24 @@ def fact_partitioned_publish(spark: SparkSession, root: str, out: str | None = N
     """Fact written partitioned by sale month; rows per month partition."""
     folder = out or scratch_folder(spark, "fact-by-month")
     return jobs.fact_month_partitions(_star(spark, root).fact, folder)
+
+
+# ----------------------------------------------------------------- sources
+
+
+def csv_recursive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV file of the landing folder (any depth, any extension case) and its record count.
+
+    Raises NoCsvFilesError when no landing file is a CSV file.
+    """
+    files = read_table(spark, root, "landing_files")
+    jobs.require_csv_files(files)
+    return csv.file_record_counts(csv_files(files), _records(spark, root))
+
+
+def header_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Header check of every CSV file; files not accepted are stored as a table."""
+    report = csv.header_problems(read_table(spark, root, "landing_files"))
+    folder = out or scratch_folder(spark, "header-check")
+    publish(report.where(~report["accepted"]), folder, "rejected_headers")
+    return report
