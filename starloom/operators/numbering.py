@@ -54,6 +54,13 @@ def number_in_buckets(
     prefixes), and the offset table is broadcast; otherwise Spark picks the
     join from the measured size.
     """
+    # Stating non-NULL buckets on both branches keeps their plans identical,
+    # so the counting branch reuses the main branch's shuffle output.
+    not_null = None
+    for c in bucket_cols:
+        cond = F.col(c).isNotNull()
+        not_null = cond if not_null is None else not_null & cond
+    df = df.where(not_null)
     counts = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _offsets(counts, bucket_cols)
     if bounded_buckets:

@@ -37,6 +37,19 @@ def conform_mart(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _attach(per_key: DataFrame, dim: DataFrame, by: str, key: str, cols: list[str]) -> DataFrame:
+    """Join the dimension's surrogate key and attributes to aggregates grouped by `by`.
+
+    `by` is the surrogate key when the input is the stored fact, or the
+    business key when aggregating typed records directly; either way the
+    dimension is joined once per aggregate row, never per sale.
+    """
+    wanted = [key] + [c for c in cols if c != key]
+    if by == key:
+        return per_key.join(dim.select(*wanted), on=key, how="left")
+    return per_key.join(dim.select(by, *wanted), on=by, how="left").drop(by)
+
+
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
@@ -69,20 +82,20 @@ def product_sales_order() -> list[Column]:
     return [_desc("total_units_sold"), _desc("_revenue"), _key("product_key")]
 
 
-def product_measures(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def product_measures(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
     """Per product: units, revenue, sale rows, rating, reviews and the category subtotal.
 
     Rating and reviews are product attributes, equal on every fact row of a
     product, so their per-row average is the rating itself and their per-row
     sum is reviews times sale rows.
     """
-    per_key = fact.groupBy("product_key").agg(
+    per_key = fact.groupBy(by).agg(
         F.sum("sale_quantity").alias("total_units_sold"),
         money_sum("sale_total_price").alias("_revenue_exact"),
         F.count(F.lit(1)).alias("order_count"),
     )
-    attrs = dim_product.select("product_key", "product_name", "product_category", "product_rating", "product_reviews")
-    m = per_key.join(attrs, on="product_key", how="left").select(
+    attrs = ["product_name", "product_category", "product_rating", "product_reviews"]
+    m = _attach(per_key, dim_product, by, "product_key", attrs).select(
         "product_key",
         "product_name",
         "product_category",
@@ -107,13 +120,15 @@ def _finish_product_sales(m: DataFrame) -> DataFrame:
     )
 
 
-def report_product_sales(fact: DataFrame, dim_product: DataFrame, ranked: bool = True) -> DataFrame:
-    m = product_measures(fact, dim_product)
+def report_product_sales(
+    fact: DataFrame, dim_product: DataFrame, ranked: bool = True, by: str = "product_key"
+) -> DataFrame:
+    m = product_measures(fact, dim_product, by)
     return _finish_product_sales(_ranked(m, product_sales_order(), "sales_rank", ranked))
 
 
-def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
-    return _finish_product_sales(_top(product_measures(fact, dim_product), product_sales_order(), "sales_rank", k))
+def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10, by: str = "product_key") -> DataFrame:
+    return _finish_product_sales(_top(product_measures(fact, dim_product, by), product_sales_order(), "sales_rank", k))
 
 
 # --------------------------------------------------------------- customers
@@ -123,19 +138,16 @@ def customer_order() -> list[Column]:
     return [_desc("_spent"), _key("customer_key")]
 
 
-def customer_measures(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    per_key = fact.groupBy("customer_key").agg(
+def customer_measures(fact: DataFrame, dim_customer: DataFrame, by: str = "customer_key") -> DataFrame:
+    per_key = fact.groupBy(by).agg(
         money_sum("sale_total_price").alias("_spent_exact"),
         F.count(F.lit(1)).alias("order_count"),
         F.count(money("sale_total_price")).alias("_priced"),
     )
-    attrs = dim_customer.select(
-        "customer_key",
-        full_name("customer_first_name", "customer_last_name").alias("customer_full_name"),
-        "customer_email",
-        "customer_country",
+    named = dim_customer.withColumn(
+        "customer_full_name", full_name("customer_first_name", "customer_last_name")
     )
-    m = per_key.join(attrs, on="customer_key", how="left").select(
+    m = _attach(per_key, named, by, "customer_key", ["customer_full_name", "customer_email", "customer_country"]).select(
         "customer_key",
         "customer_full_name",
         "customer_email",
@@ -160,13 +172,15 @@ def _finish_customer_sales(m: DataFrame) -> DataFrame:
     )
 
 
-def report_customer_sales(fact: DataFrame, dim_customer: DataFrame, ranked: bool = True) -> DataFrame:
-    m = customer_measures(fact, dim_customer)
+def report_customer_sales(
+    fact: DataFrame, dim_customer: DataFrame, ranked: bool = True, by: str = "customer_key"
+) -> DataFrame:
+    m = customer_measures(fact, dim_customer, by)
     return _finish_customer_sales(_ranked(m, customer_order(), "spending_rank", ranked))
 
 
-def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
-    return _finish_customer_sales(_top(customer_measures(fact, dim_customer), customer_order(), "spending_rank", k))
+def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10, by: str = "customer_key") -> DataFrame:
+    return _finish_customer_sales(_top(customer_measures(fact, dim_customer, by), customer_order(), "spending_rank", k))
 
 
 # ------------------------------------------------------------------ months
@@ -224,14 +238,13 @@ def store_order() -> list[Column]:
     return [_desc("_revenue"), _key("store_key")]
 
 
-def store_measures(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    per_key = fact.groupBy("store_key").agg(
+def store_measures(fact: DataFrame, dim_store: DataFrame, by: str = "store_key") -> DataFrame:
+    per_key = fact.groupBy(by).agg(
         money_sum("sale_total_price").alias("_revenue_exact"),
         F.count(F.lit(1)).alias("order_count"),
         F.count(money("sale_total_price")).alias("_priced"),
     )
-    attrs = dim_store.select("store_key", "store_name", "store_city", "store_country")
-    m = per_key.join(attrs, on="store_key", how="left").select(
+    m = _attach(per_key, dim_store, by, "store_key", ["store_name", "store_city", "store_country"]).select(
         "store_key",
         "store_name",
         "store_city",
@@ -257,12 +270,14 @@ def _finish_store_sales(m: DataFrame) -> DataFrame:
     )
 
 
-def report_store_sales(fact: DataFrame, dim_store: DataFrame, ranked: bool = True) -> DataFrame:
-    return _finish_store_sales(_ranked(store_measures(fact, dim_store), store_order(), "revenue_rank", ranked))
+def report_store_sales(
+    fact: DataFrame, dim_store: DataFrame, ranked: bool = True, by: str = "store_key"
+) -> DataFrame:
+    return _finish_store_sales(_ranked(store_measures(fact, dim_store, by), store_order(), "revenue_rank", ranked))
 
 
-def top_stores(fact: DataFrame, dim_store: DataFrame, k: int = 5) -> DataFrame:
-    return _finish_store_sales(_top(store_measures(fact, dim_store), store_order(), "revenue_rank", k))
+def top_stores(fact: DataFrame, dim_store: DataFrame, k: int = 5, by: str = "store_key") -> DataFrame:
+    return _finish_store_sales(_top(store_measures(fact, dim_store, by), store_order(), "revenue_rank", k))
 
 
 # --------------------------------------------------------------- suppliers
@@ -272,28 +287,30 @@ def supplier_order() -> list[Column]:
     return [_desc("_revenue"), _key("supplier_key")]
 
 
-def supplier_measures(fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame) -> DataFrame:
+def supplier_measures(
+    fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame, by: tuple[str, str] = ("supplier_key", "product_key")
+) -> DataFrame:
     """Per supplier, with the product price averaged over sale rows.
 
     The fact is first reduced to one row per (supplier, product) pair, so
     the price lookup joins pairs rather than sales.
     """
-    pairs = fact.groupBy("supplier_key", "product_key").agg(
+    sup_by, prod_by = by
+    pairs = fact.groupBy(sup_by, prod_by).agg(
         money_sum("sale_total_price").alias("_revenue_exact"),
         F.sum("sale_quantity").alias("_units"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    prices = dim_product.select("product_key", money("product_price").alias("_price"))
-    priced = pairs.join(prices, on="product_key", how="left")
-    per_key = priced.groupBy("supplier_key").agg(
+    prices = dim_product.select(prod_by, money("product_price").alias("_price"))
+    priced = pairs.join(prices, on=prod_by, how="left")
+    per_key = priced.groupBy(sup_by).agg(
         F.sum("_revenue_exact").alias("_revenue_exact"),
         F.sum("_units").alias("total_units_sold"),
         F.sum("_rows").alias("order_count"),
         F.sum(F.col("_price") * F.col("_rows")).alias("_price_total"),
         F.sum(F.when(F.col("_price").isNotNull(), F.col("_rows"))).alias("_priced_rows"),
     )
-    attrs = dim_supplier.select("supplier_key", "supplier_name", "supplier_country")
-    m = per_key.join(attrs, on="supplier_key", how="left").select(
+    m = _attach(per_key, dim_supplier, sup_by, "supplier_key", ["supplier_name", "supplier_country"]).select(
         "supplier_key",
         "supplier_name",
         "supplier_country",
@@ -318,14 +335,24 @@ def _finish_supplier_sales(m: DataFrame) -> DataFrame:
 
 
 def report_supplier_sales(
-    fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame, ranked: bool = True
+    fact: DataFrame,
+    dim_supplier: DataFrame,
+    dim_product: DataFrame,
+    ranked: bool = True,
+    by: tuple[str, str] = ("supplier_key", "product_key"),
 ) -> DataFrame:
-    m = supplier_measures(fact, dim_supplier, dim_product)
+    m = supplier_measures(fact, dim_supplier, dim_product, by)
     return _finish_supplier_sales(_ranked(m, supplier_order(), "revenue_rank", ranked))
 
 
-def top_suppliers(fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
-    m = supplier_measures(fact, dim_supplier, dim_product)
+def top_suppliers(
+    fact: DataFrame,
+    dim_supplier: DataFrame,
+    dim_product: DataFrame,
+    k: int = 5,
+    by: tuple[str, str] = ("supplier_key", "product_key"),
+) -> DataFrame:
+    m = supplier_measures(fact, dim_supplier, dim_product, by)
     return _finish_supplier_sales(_top(m, supplier_order(), "revenue_rank", k))
 
 
@@ -338,13 +365,13 @@ def lowest_rating_order() -> list[Column]:
     return [_asc_first("avg_rating"), _asc_first("review_count"), _key("product_key")]
 
 
-def quality_measures(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    per_key = fact.groupBy("product_key").agg(
+def quality_measures(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
+    per_key = fact.groupBy(by).agg(
         F.sum("sale_quantity").alias("total_units_sold"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    attrs = dim_product.select("product_key", "product_name", "product_category", "product_rating", "product_reviews")
-    return per_key.join(attrs, on="product_key", how="left").select(
+    attrs = ["product_name", "product_category", "product_rating", "product_reviews"]
+    return _attach(per_key, dim_product, by, "product_key", attrs).select(
         "product_key",
         "product_name",
         "product_category",
@@ -354,13 +381,14 @@ def quality_measures(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
-def rating_sales_correlation(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def rating_sales_correlation(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
     """One row: correlation of rating and units across products; 0.0 when undefined."""
-    return correlation(quality_measures(fact, dim_product), "avg_rating", "total_units_sold", "rating_sales_correlation")
+    m = quality_measures(fact, dim_product, by)
+    return correlation(m, "avg_rating", "total_units_sold", "rating_sales_correlation")
 
 
-def report_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    m = quality_measures(fact, dim_product)
+def report_product_quality(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
+    m = quality_measures(fact, dim_product, by)
     corr_value = m.agg(
         safe_corr(F.col("total_units_sold").cast("double"), F.col("avg_rating"))
     ).scalar()

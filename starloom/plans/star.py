@@ -57,18 +57,29 @@ def clean_records(records: DataFrame) -> DataFrame:
     return records.select(*keep, *[clean_text(f).alias(f) for f in SOURCE_FIELDS])
 
 
-def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
-    """Drop repeated reads of a line and number lines 1..N by (source_file, source_line).
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Drop repeated reads of a line, laid out for numbering.
 
-    Rows are hash-partitioned once by (file, block of lines); the de-duplication,
-    the per-block counts and the per-block numbering all reuse that layout.
+    Rows are hash-partitioned once by (file, block of lines) and keep a
+    `_block` column; de-duplication, per-block counts and per-block
+    numbering all reuse that layout. Repeated reads are rare, so there is
+    no map-side combine to gain before the shuffle.
     """
     block = ((F.col("source_line") - F.lit(1)) / F.lit(LINES_PER_BLOCK)).cast("long")
-    blocked = lines.withColumn("_block", block).repartition("source_file", "_block").distinct()
+    return lines.withColumn("_block", block).repartition("source_file", "_block").distinct()
+
+
+def number_distinct_lines(blocked: DataFrame, name: str = "raw_sale_key") -> DataFrame:
+    """Number the output of `distinct_lines` 1..N by (source_file, source_line)."""
     numbered = number_in_buckets(blocked, ["source_file", "_block"], [F.col("source_line").asc()], name)
     return numbered.drop("_block")
 
 
+def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
+    """Drop repeated reads of a line and number lines 1..N by (source_file, source_line)."""
+    return number_distinct_lines(distinct_lines(lines), name)
+
+
 def ingest_sequence(sale_records: DataFrame) -> DataFrame:
     """source_file, source_line and raw_sale_key for every CSV line."""
     lines = csv_records(sale_records).select(*LINEAGE_FIELDS)
@@ -76,8 +87,12 @@ def ingest_sequence(sale_records: DataFrame) -> DataFrame:
 
 
 def raw_landing(sale_records: DataFrame, with_lineage: bool = False) -> DataFrame:
-    """The raw table: raw_sale_key then the 50 cleaned, still untyped fields."""
-    numbered = number_lines(clean_records(csv_records(sale_records)))
+    """The raw table: raw_sale_key then the 50 cleaned, still untyped fields.
+
+    Repeated reads of a line are identical, so they are dropped before
+    cleaning, and the cleaning runs in the parallel tasks after the shuffle.
+    """
+    numbered = number_distinct_lines(clean_records(distinct_lines(csv_records(sale_records))))
     lineage = LINEAGE_FIELDS if with_lineage else []
     return numbered.select("raw_sale_key", *lineage, *SOURCE_FIELDS)
 
@@ -244,17 +259,36 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame)
     return sales.select(*STAR_JOIN_COLUMNS)
 
 
+MART_INPUT_COLUMNS = [
+    "customer_bk",
+    "product_bk",
+    "store_bk",
+    "supplier_bk",
+    "date_key",
+    "sale_quantity",
+    "sale_total_price",
+]
+
+
 class Star:
     """The star schema of one load, built lazily from the landed sale records.
 
-    Each shared intermediate (raw table, each dimension, the fact) is
-    materialized at most once with a reliable checkpoint when first needed.
+    The distinct, cleaned lines are materialized once with a reliable
+    checkpoint; everything else derives from that copy:
+
+    * `raw`, `fact`: numbered in ingest order, for the stored tables;
+    * `dimension(d)`: one entity dimension (from the lines, no numbering of
+      sales needed);
+    * `mart_input`: per-sale business keys, date key and measures, so that
+      a mart aggregates by business key first and joins its one dimension
+      to the aggregate, never to every sale.
     """
 
     def __init__(self, sale_records: DataFrame, loaded_at: Column | None = None, materialize: bool = True):
         self._sale_records = sale_records
         self._loaded_at = loaded_at
         self._materialize = materialize
+        self._dims: dict[str, DataFrame] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self._materialize:
@@ -262,31 +296,43 @@ class Star:
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Distinct cleaned lines with lineage and the numbering block."""
+        return self._keep(clean_records(distinct_lines(csv_records(self._sale_records))))
+
     @cached_property
     def raw(self) -> DataFrame:
-        return self._keep(raw_landing(self._sale_records))
+        return number_distinct_lines(self.lines).select("raw_sale_key", *SOURCE_FIELDS)
+
+    @cached_property
+    def keyed_lines(self) -> DataFrame:
+        return with_business_keys(self.lines.select(*typed_columns()))
 
     @cached_property
     def keyed(self) -> DataFrame:
         return with_business_keys(typed_records(self.raw))
 
-    @cached_property
+    def dimension(self, dim: Dimension) -> DataFrame:
+        if dim.entity not in self._dims:
+            self._dims[dim.entity] = build_dimension(self.keyed_lines, dim)
+        return self._dims[dim.entity]
+
+    @property
     def dims(self) -> dict[str, DataFrame]:
         return {d.entity: self.dimension(d) for d in DIMENSIONS}
 
-    def dimension(self, dim: Dimension) -> DataFrame:
-        cache = self.__dict__.setdefault("_dim_cache", {})
-        if dim.entity not in cache:
-            cache[dim.entity] = self._keep(build_dimension(self.keyed, dim))
-        return cache[dim.entity]
-
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._keep(date_dimension(self.keyed))
+        return date_dimension(self.keyed_lines)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._keep(fact_sales(self.keyed, self.dims, self._loaded_at))
+        return fact_sales(self.keyed, self.dims, self._loaded_at)
+
+    @cached_property
+    def mart_input(self) -> DataFrame:
+        return self.keyed_lines.withColumn("date_key", date_key("sale_date")).select(*MART_INPUT_COLUMNS)
 
     def sales(self) -> DataFrame:
         return star_join(self.fact, self.dims, self.dim_date)

@@ -20,6 +20,10 @@ from starloom.sources.store import publish, scratch_folder
 from starloom.sources.tables import read_table
 
 
+# Marts computed straight from typed records group by business keys.
+SUPPLIER_BY = ("supplier_bk", "product_bk")
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_records")
 
@@ -97,7 +101,7 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return star.date_dimension(typed_records(spark, root))
+    return _star(spark, root).dim_date
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -113,36 +117,36 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 def report_product_sales(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_product_sales(s.fact, s.dimension(PRODUCT))
+    return marts.report_product_sales(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
 
 def report_customer_sales(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_customer_sales(s.fact, s.dimension(CUSTOMER))
+    return marts.report_customer_sales(s.mart_input, s.dimension(CUSTOMER), by="customer_bk")
 
 
 def report_time_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.report_time_sales(_star(spark, root).fact)
+    return marts.report_time_sales(_star(spark, root).mart_input)
 
 
 def report_store_sales(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_store_sales(s.fact, s.dimension(STORE))
+    return marts.report_store_sales(s.mart_input, s.dimension(STORE), by="store_bk")
 
 
 def report_supplier_sales(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_supplier_sales(s.fact, s.dimension(SUPPLIER), s.dimension(PRODUCT))
+    return marts.report_supplier_sales(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), by=SUPPLIER_BY)
 
 
 def report_product_quality(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_product_quality(s.fact, s.dimension(PRODUCT))
+    return marts.report_product_quality(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
 
 def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.rating_sales_correlation(s.fact, s.dimension(PRODUCT))
+    return marts.rating_sales_correlation(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
 
 # ------------------------------------------------------------ top-k reads
@@ -150,22 +154,22 @@ def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.top_products(s.fact, s.dimension(PRODUCT), 10)
+    return marts.top_products(s.mart_input, s.dimension(PRODUCT), 10, by="product_bk")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.top_customers(s.fact, s.dimension(CUSTOMER), 10)
+    return marts.top_customers(s.mart_input, s.dimension(CUSTOMER), 10, by="customer_bk")
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.top_stores(s.fact, s.dimension(STORE), 5)
+    return marts.top_stores(s.mart_input, s.dimension(STORE), 5, by="store_bk")
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.top_suppliers(s.fact, s.dimension(SUPPLIER), s.dimension(PRODUCT), 5)
+    return marts.top_suppliers(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), 5, by=SUPPLIER_BY)
 
 
 def preview_time(spark: SparkSession, root: str) -> DataFrame:
@@ -181,22 +185,24 @@ def preview_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def _product_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_product_sales(s.fact, s.dimension(PRODUCT), ranked=False)
+    return marts.report_product_sales(s.mart_input, s.dimension(PRODUCT), ranked=False, by="product_bk")
 
 
 def _customer_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_customer_sales(s.fact, s.dimension(CUSTOMER), ranked=False)
+    return marts.report_customer_sales(s.mart_input, s.dimension(CUSTOMER), ranked=False, by="customer_bk")
 
 
 def _store_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_store_sales(s.fact, s.dimension(STORE), ranked=False)
+    return marts.report_store_sales(s.mart_input, s.dimension(STORE), ranked=False, by="store_bk")
 
 
 def _supplier_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return marts.report_supplier_sales(s.fact, s.dimension(SUPPLIER), s.dimension(PRODUCT), ranked=False)
+    return marts.report_supplier_sales(
+        s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), ranked=False, by=SUPPLIER_BY
+    )
 
 
 def vw_product_category_revenue(spark: SparkSession, root: str) -> DataFrame:
