@@ -11,18 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII whitespace and control characters, ignored around numbers.
-_EDGE = r"[\x00-\x20\x7f]"
+_EDGE_CHARS = "".join(chr(c) for c in range(0x21)) + "\x7f"
 
-# Integer text: optional sign, digits, optionally a dot and only digits.
-_INTEGER = rf"^{_EDGE}*([+-]?)([0-9]*)(?:\.([0-9]*))?{_EDGE}*$"
-_INTEGER_SHAPE = rf"^{_EDGE}*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+){_EDGE}*$"
+# Integer text after the edges are trimmed: optional sign, digits, optionally
+# a dot and only digits, with at least one digit.
+_INTEGER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
-# Decimal or exponent notation; the special values are matched separately.
-_DOUBLE_SHAPE = rf"^{_EDGE}*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?{_EDGE}*$"
-_EDGES = rf"^{_EDGE}+|{_EDGE}+$"
-_NAN = r"^[+-]?nan$"
-_POS_INF = r"^[+]?inf(?:inity)?$"
-_NEG_INF = r"^-inf(?:inity)?$"
+# Decimal or exponent notation, after the edges are trimmed.
+_DOUBLE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_NAN = ["nan", "+nan", "-nan"]
+_POS_INF = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF = ["-inf", "-infinity"]
 
 # Month/day/four-digit year, one or two digits for month and day.
 _MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -37,25 +36,24 @@ def lenient_int(text: Column | str) -> Column:
 
     '12.7' -> 12, '-12.7' -> -12, '.5' -> 0, '12.' -> 12, '+5' -> 5.
     Exponents, grouping commas, currency signs and values outside the
-    32-bit range give NULL.
+    32-bit range give NULL. The fraction is cut off as text, so no rounding
+    is involved.
     """
-    s = _col(text)
-    sign = F.regexp_extract(s, _INTEGER, 1)
-    digits = F.regexp_extract(s, _INTEGER, 2)
-    whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits))
-    return F.when(s.rlike(_INTEGER_SHAPE), whole.try_cast("int"))
+    core = F.trim(_col(text), F.lit(_EDGE_CHARS))
+    whole = F.substring_index(core, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(core.rlike(_INTEGER), value)
 
 
 def lenient_double(text: Column | str) -> Column:
     """Double from decimal or exponent text; NaN and Infinity (any case) are accepted."""
-    s = _col(text)
-    core = F.regexp_replace(s, _EDGES, "")
+    core = F.trim(_col(text), F.lit(_EDGE_CHARS))
     lowered = F.lower(core)
     return (
-        F.when(s.rlike(_DOUBLE_SHAPE), core.try_cast("double"))
-        .when(lowered.rlike(_NAN), F.lit(float("nan")))
-        .when(lowered.rlike(_POS_INF), F.lit(float("inf")))
-        .when(lowered.rlike(_NEG_INF), F.lit(float("-inf")))
+        F.when(core.rlike(_DOUBLE), core.try_cast("double"))
+        .when(lowered.isin(_NAN), F.lit(float("nan")))
+        .when(lowered.isin(_POS_INF), F.lit(float("inf")))
+        .when(lowered.isin(_NEG_INF), F.lit(float("-inf")))
     )
 
 

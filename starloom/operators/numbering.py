@@ -30,8 +30,12 @@ from starloom.session import checkpoint_dir
 _POSITION_BITS = 33
 
 
-def _offsets(counts: DataFrame, bucket_cols: Sequence[str]) -> DataFrame:
-    """Running sum of the counts of all earlier buckets, per bucket."""
+def bucket_offsets(counts: DataFrame, bucket_cols: Sequence[str]) -> DataFrame:
+    """Per bucket, the total `_rows` of all earlier buckets (`_offset`).
+
+    A running sum over the count table, which has one row per bucket and is
+    far smaller than the rows being numbered.
+    """
     order = [F.col(c).asc_nulls_first() for c in bucket_cols]
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.select(
@@ -62,7 +66,7 @@ def number_in_buckets(
         not_null = cond if not_null is None else not_null & cond
     df = df.where(not_null)
     counts = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = _offsets(counts, bucket_cols)
+    offsets = bucket_offsets(counts, bucket_cols)
     if bounded_buckets:
         offsets = F.broadcast(offsets)
     within = Window.partitionBy(*bucket_cols).orderBy(*order)
@@ -95,7 +99,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int
     )
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition of the staged frame: bounded by `partitions`.
-    offsets = F.broadcast(_offsets(counts, ["_part"]))
+    offsets = F.broadcast(bucket_offsets(counts, ["_part"]))
     return staged.join(offsets, on="_part", how="inner").select(
         *df.columns,
         (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("long").alias(name),

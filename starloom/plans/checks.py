@@ -58,8 +58,17 @@ def entity_versions(keyed: DataFrame) -> DataFrame:
 
 
 def duplicate_sales(raw: DataFrame) -> DataFrame:
-    """Groups of two or more records whose 50 cleaned fields are all equal (NULL equals NULL)."""
-    per_file = raw.groupBy(*SOURCE_FIELDS, "source_file").agg(
+    """Groups of two or more records whose 50 cleaned fields are all equal (NULL equals NULL).
+
+    Copies are rare, so candidates are found first by a 64-bit hash of the
+    fields, which aggregates one long column instead of fifty strings. Only
+    records whose hash occurs twice are grouped by the full field values,
+    so the result is exact whatever the hash collisions.
+    """
+    hashed = raw.withColumn("_h", F.xxhash64(*SOURCE_FIELDS))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(1)).select("_h")
+    candidates = hashed.join(repeated, on="_h", how="left_semi")
+    per_file = candidates.groupBy(*SOURCE_FIELDS, "source_file").agg(
         F.min("raw_sale_key").alias("_first"), F.count(F.lit(1)).alias("_copies")
     )
     groups = per_file.groupBy(*SOURCE_FIELDS).agg(

@@ -25,6 +25,7 @@ from starloom.plans.star import (
     typed_records,
     with_business_keys,
 )
+from starloom.session import checkpoint_dir
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
 from starloom.sources.csv import NoCsvFilesError
 from starloom.sources.landing import csv_files
@@ -52,7 +53,9 @@ def star_build(
     """Land the raw table and publish the star; returns every stored table read back."""
     require_csv_files(landing_files)
     raw = publish(raw_landing(sale_records), warehouse, "raw_landing")
-    keyed = with_business_keys(typed_records(raw))
+    # Typed and keyed once; the five dimensions, the dates and the fact read this copy.
+    checkpoint_dir(raw.sparkSession)
+    keyed = with_business_keys(typed_records(raw)).checkpoint(eager=True)
     stored: dict[str, DataFrame] = {"raw_landing": raw}
     dims = {}
     for d in DIMENSIONS:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -30,7 +30,7 @@ from starloom.functions import (
     lenient_int,
     strict_mdy_date,
 )
-from starloom.operators.numbering import number_in_buckets
+from starloom.operators.numbering import bucket_offsets, number_in_buckets
 from starloom.session import checkpoint_dir
 from starloom.schema import (
     DATE_FIELDS,
@@ -45,7 +45,7 @@ from starloom.sources.landing import csv_records
 
 # Lines per numbering bucket of one file. Buckets bound the rows one task
 # sorts, even when one file holds a large share of all records.
-LINES_PER_BLOCK = 1 << 16
+LINES_PER_BLOCK = 1 << 14
 
 # Hex digits of the business key that pick its numbering bucket (16^3 buckets).
 KEY_PREFIX_DIGITS = 3
@@ -57,27 +57,40 @@ def clean_records(records: DataFrame) -> DataFrame:
     return records.select(*keep, *[clean_text(f).alias(f) for f in SOURCE_FIELDS])
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated reads of a line, laid out for numbering.
-
-    Rows are hash-partitioned once by (file, block of lines) and keep a
-    `_block` column; de-duplication, per-block counts and per-block
-    numbering all reuse that layout. Repeated reads are rare, so there is
-    no map-side combine to gain before the shuffle.
+def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
+    """Keep one copy of each (source_file, source_line) and number lines 1..N in that order.
+
+    Copies of a line are identical in every column, so de-duplication needs
+    only the line's key. Rows are hash-partitioned once by (file, block of
+    lines). Each block is sorted by line, where copies sit next to each
+    other: the first copy is kept and numbered with `dense_rank`, plus the
+    count of distinct lines in all earlier blocks. Those counts come from a
+    three-column distinct over the same shuffle output, so the wide rows
+    are never hashed as a whole.
     """
     block = ((F.col("source_line") - F.lit(1)) / F.lit(LINES_PER_BLOCK)).cast("long")
-    return lines.withColumn("_block", block).repartition("source_file", "_block").distinct()
-
-
-def number_distinct_lines(blocked: DataFrame, name: str = "raw_sale_key") -> DataFrame:
-    """Number the output of `distinct_lines` 1..N by (source_file, source_line)."""
-    numbered = number_in_buckets(blocked, ["source_file", "_block"], [F.col("source_line").asc()], name)
-    return numbered.drop("_block")
-
-
-def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
-    """Drop repeated reads of a line and number lines 1..N by (source_file, source_line)."""
-    return number_distinct_lines(distinct_lines(lines), name)
+    blocked = (
+        lines.withColumn("_block", block)
+        .where(F.col("source_file").isNotNull() & F.col("_block").isNotNull())
+        .repartition("source_file", "_block")
+    )
+    counts = (
+        blocked.select("source_file", "_block", "source_line")
+        .distinct()
+        .groupBy("source_file", "_block")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    offsets = bucket_offsets(counts, ["source_file", "_block"])
+    in_block = Window.partitionBy("source_file", "_block").orderBy("source_line")
+    ranked = blocked.join(offsets, on=["source_file", "_block"], how="inner").select(
+        "*",
+        F.dense_rank().over(in_block).alias("_rank"),
+        F.lag("source_line").over(in_block).alias("_previous"),
+    )
+    first_copies = ranked.where(F.col("_previous").isNull() | (F.col("_previous") != F.col("source_line")))
+    return first_copies.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long")).drop(
+        "_block", "_offset", "_rank", "_previous"
+    )
 
 
 def ingest_sequence(sale_records: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def raw_landing(sale_records: DataFrame, with_lineage: bool = False) -> DataFram
     Repeated reads of a line are identical, so they are dropped before
     cleaning, and the cleaning runs in the parallel tasks after the shuffle.
     """
-    numbered = number_distinct_lines(clean_records(distinct_lines(csv_records(sale_records))))
+    numbered = clean_records(number_lines(csv_records(sale_records)))
     lineage = LINEAGE_FIELDS if with_lineage else []
     return numbered.select("raw_sale_key", *lineage, *SOURCE_FIELDS)
 
@@ -273,15 +286,16 @@ MART_INPUT_COLUMNS = [
 class Star:
     """The star schema of one load, built lazily from the landed sale records.
 
-    The distinct, cleaned lines are materialized once with a reliable
-    checkpoint; everything else derives from that copy:
+    The typed, keyed records (raw_sale_key, the 50 typed fields and the five
+    business keys) are the one shared intermediate: with `materialize`
+    they are saved once with a reliable checkpoint, and the dimensions, the
+    fact and the mart inputs all read that copy instead of re-reading and
+    re-deduplicating the landed records. A query that uses them only once
+    passes `materialize=False`.
 
-    * `raw`, `fact`: numbered in ingest order, for the stored tables;
-    * `dimension(d)`: one entity dimension (from the lines, no numbering of
-      sales needed);
-    * `mart_input`: per-sale business keys, date key and measures, so that
-      a mart aggregates by business key first and joins its one dimension
-      to the aggregate, never to every sale.
+    `mart_input` keeps per-sale business keys, date key and measures, so a
+    mart aggregates by business key first and joins its one dimension to
+    the aggregate, never to every sale.
     """
 
     def __init__(self, sale_records: DataFrame, loaded_at: Column | None = None, materialize: bool = True):
@@ -296,26 +310,17 @@ class Star:
         checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Distinct cleaned lines with lineage and the numbering block."""
-        return self._keep(clean_records(distinct_lines(csv_records(self._sale_records))))
-
     @cached_property
     def raw(self) -> DataFrame:
-        return number_distinct_lines(self.lines).select("raw_sale_key", *SOURCE_FIELDS)
-
-    @cached_property
-    def keyed_lines(self) -> DataFrame:
-        return with_business_keys(self.lines.select(*typed_columns()))
+        return raw_landing(self._sale_records)
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return with_business_keys(typed_records(self.raw))
+        return self._keep(with_business_keys(typed_records(self.raw)))
 
     def dimension(self, dim: Dimension) -> DataFrame:
         if dim.entity not in self._dims:
-            self._dims[dim.entity] = build_dimension(self.keyed_lines, dim)
+            self._dims[dim.entity] = build_dimension(self.keyed, dim)
         return self._dims[dim.entity]
 
     @property
@@ -324,7 +329,7 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return date_dimension(self.keyed_lines)
+        return date_dimension(self.keyed)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -332,7 +337,7 @@ class Star:
 
     @cached_property
     def mart_input(self) -> DataFrame:
-        return self.keyed_lines.withColumn("date_key", date_key("sale_date")).select(*MART_INPUT_COLUMNS)
+        return self.keyed.withColumn("date_key", date_key("sale_date")).select(*MART_INPUT_COLUMNS)
 
     def sales(self) -> DataFrame:
         return star_join(self.fact, self.dims, self.dim_date)

@@ -28,8 +28,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_records")
 
 
-def _star(spark: SparkSession, root: str) -> star.Star:
-    return star.Star(_records(spark, root))
+def _star(spark: SparkSession, root: str, materialize: bool = True) -> star.Star:
+    return star.Star(_records(spark, root), materialize=materialize)
 
 
 # ------------------------------------------------------------ record level
@@ -81,27 +81,27 @@ def business_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dimension(CUSTOMER)
+    return _star(spark, root, materialize=False).dimension(CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dimension(SELLER)
+    return _star(spark, root, materialize=False).dimension(SELLER)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dimension(PRODUCT)
+    return _star(spark, root, materialize=False).dimension(PRODUCT)
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dimension(STORE)
+    return _star(spark, root, materialize=False).dimension(STORE)
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dimension(SUPPLIER)
+    return _star(spark, root, materialize=False).dimension(SUPPLIER)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_date
+    return _star(spark, root, materialize=False).dim_date
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
