@@ -17,6 +17,7 @@ from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SU
 from starloom.sources import csv
 from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, landed_records
 from starloom.sources.store import publish, scratch_folder
+from starloom.session import checkpoint_dir
 from starloom.sources.tables import read_table
 
 
@@ -283,7 +284,9 @@ def entity_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
-    return checks.duplicate_sales(_raw_with_lineage(spark, root))
+    """Sales recorded on more than one line. The raw table is read twice, so it is checkpointed once."""
+    checkpoint_dir(spark)
+    return checks.duplicate_sales(_raw_with_lineage(spark, root).checkpoint(eager=True))
 
 
 def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
@@ -358,3 +361,16 @@ def header_validation(spark: SparkSession, root: str, out: str | None = None) ->
     folder = out or scratch_folder(spark, "header-check")
     publish(report.where(~report["accepted"]), folder, "rejected_headers")
     return report
+
+
+def resume_star_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Incremental load of files no successful earlier load took, into `folder` (fresh by default)."""
+    from starloom.plans.incremental import resume_star_load as run
+
+    target = folder or scratch_folder(spark, "incremental")
+    return run(
+        _records(spark, root),
+        read_table(spark, root, "landing_files"),
+        read_table(spark, root, "load_runs"),
+        target,
+    )

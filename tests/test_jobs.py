@@ -93,3 +93,30 @@ def test_plans_have_no_python_udfs(spark, tiny_root):
     for fn in (warehouse.raw_landing, warehouse.typed_records, warehouse.star_join, warehouse.report_supplier_sales):
         plan = fn(spark, tiny_root)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan
+
+
+def test_resume_load_takes_each_file_once(spark, data_dir, scratch):
+    from starloom.plans.incremental import IncrementalStar, resume_star_load
+
+    root = os.path.join(data_dir, "odd")
+    args = [read_table(spark, root, n) for n in ("sale_records", "landing_files", "load_runs")]
+    first = {r.file_path: r.records for r in resume_star_load(*args, scratch).collect()}
+    assert first and all(not p.lower().endswith(".bak") for p in first)
+    again = resume_star_load(*args, scratch)
+    assert again.count() == 0
+    star = IncrementalStar(spark, scratch)
+    runs = star.run_log()
+    raw = star.committed("raw_landing", runs)
+    fact = star.committed("fact_sales", runs)
+    assert raw.count() == sum(first.values()) == fact.count()
+    assert raw.select("raw_sale_key").distinct().count() == raw.count()
+    assert fact.where("customer_key IS NULL OR product_key IS NULL").count() == 0
+
+
+def test_resume_load_skips_rows_of_unfinished_runs(spark, data_dir, scratch):
+    from starloom.plans.incremental import IncrementalStar
+
+    star = IncrementalStar(spark, scratch)
+    star.append(spark.range(3).withColumnRenamed("id", "raw_sale_key"), "raw_landing", 7)
+    runs = spark.createDataFrame([], "run_id long, job_name string, status string, files array<string>")
+    assert star.committed("raw_landing", runs).count() == 0
