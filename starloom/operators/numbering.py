@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 
 # Bits of monotonically_increasing_id() that hold the row position.
 _POSITION_BITS = 33
@@ -80,22 +80,25 @@ def number_in_buckets(
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add `name` = 1..N following `order`, which must be a total order (end on a unique key).
 
-    Cuts lineage with a reliable checkpoint in the session's checkpoint folder.
+    Rows are range-partitioned on the order and sorted within partitions;
+    each row's partition and position are recorded in that same pass and the
+    result is written once to the checkpoint folder, so the later count and
+    offset steps read fixed values rather than a recomputed layout.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (
+    pos = F.col("_pos")
+    staged = materialize(
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    staged = staged.select(
-        *df.columns,
-        F.shiftright("_pos", _POSITION_BITS).alias("_part"),
-        F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_idx"),
+        .select(
+            *df.columns,
+            F.shiftright(pos, _POSITION_BITS).alias("_part"),
+            pos.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_idx"),
+        ),
+        "ranked",
     )
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition of the staged frame: bounded by `partitions`.

@@ -25,7 +25,7 @@ from starloom.plans.star import (
     typed_records,
     with_business_keys,
 )
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
 from starloom.sources.csv import NoCsvFilesError
 from starloom.sources.landing import csv_files
@@ -54,8 +54,7 @@ def star_build(
     require_csv_files(landing_files)
     raw = publish(raw_landing(sale_records), warehouse, "raw_landing")
     # Typed and keyed once; the five dimensions, the dates and the fact read this copy.
-    checkpoint_dir(raw.sparkSession)
-    keyed = with_business_keys(typed_records(raw)).checkpoint(eager=True)
+    keyed = materialize(with_business_keys(typed_records(raw)), "keyed-records")
     stored: dict[str, DataFrame] = {"raw_landing": raw}
     dims = {}
     for d in DIMENSIONS:

@@ -31,7 +31,7 @@ from starloom.functions import (
     strict_mdy_date,
 )
 from starloom.operators.numbering import bucket_offsets, number_in_buckets
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 from starloom.schema import (
     DATE_FIELDS,
     DIMENSIONS,
@@ -288,7 +288,7 @@ class Star:
 
     The typed, keyed records (raw_sale_key, the 50 typed fields and the five
     business keys) are the one shared intermediate: with `materialize`
-    they are saved once with a reliable checkpoint, and the dimensions, the
+    they are written once to the checkpoint folder, and the dimensions, the
     fact and the mart inputs all read that copy instead of re-reading and
     re-deduplicating the landed records. A query that uses them only once
     passes `materialize=False`.
@@ -305,10 +305,7 @@ class Star:
         self._dims: dict[str, DataFrame] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self._materialize:
-            return df
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, "keyed-records") if self._materialize else df
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,3 +44,18 @@ def local_session(app_name: str = "starloom", cores: int | str = "*", shuffle_pa
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once as Parquet in the checkpoint folder and return it read back.
+
+    This cuts the lineage like `checkpoint()`, but computes the frame once
+    (an eager RDD checkpoint computes it twice unless cached), stores it
+    columnar and compressed, and lets later reads prune columns and push
+    filters into the scan.
+    """
+    import uuid
+
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -17,7 +17,7 @@ from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SU
 from starloom.sources import csv
 from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, landed_records
 from starloom.sources.store import publish, scratch_folder
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 from starloom.sources.tables import read_table
 
 
@@ -285,8 +285,7 @@ def entity_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales recorded on more than one line. The raw table is read twice, so it is checkpointed once."""
-    checkpoint_dir(spark)
-    return checks.duplicate_sales(_raw_with_lineage(spark, root).checkpoint(eager=True))
+    return checks.duplicate_sales(materialize(_raw_with_lineage(spark, root), "raw-records"))
 
 
 def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
