@@ -151,7 +151,10 @@ def build_dimension(keyed: DataFrame, dim: Dimension) -> DataFrame:
     bk = dim.business_key
     attrs = list(dim.attributes)
     bucket = F.substring(bk, 1, KEY_PREFIX_DIGITS)
-    tuples = keyed.select(bucket.alias("_bucket"), bk, *attrs).distinct()
+    # The distinct tuples are written once: the numbering below joins the
+    # tuples with their bucket counts, and planning that join over the
+    # typing and hashing expressions of fifty fields would be slow.
+    tuples = materialize(keyed.select(bucket.alias("_bucket"), bk, *attrs).distinct(), dim.table)
     survivors = (
         tuples.repartition("_bucket")
         .groupBy("_bucket", bk)

@@ -32,10 +32,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def local_session(app_name: str = "starloom", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A single-machine session with adaptive execution, UTC time and no web UI."""
+def local_session(
+    app_name: str = "starloom", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A single-machine session with adaptive execution, UTC time and no web UI.
+
+    The plans of the 50-field records are wide; the driver gets enough heap
+    to optimize them (this only takes effect if no JVM is running yet).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import checks, jobs, marts, star, views
 from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SUPPLIER
 from starloom.sources import csv
-from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, landed_records
+from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, csv_records, landed_records
 from starloom.sources.store import publish, scratch_folder
 from starloom.session import materialize
 from starloom.sources.tables import read_table
@@ -81,28 +81,39 @@ def business_key(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- star
 
 
+def _keyed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, keyed CSV lines, repeated reads included.
+
+    A dimension is the set of distinct attribute tuples, which repeated
+    reads of a line do not change, so dimension queries skip de-duplication
+    and numbering of the lines.
+    """
+    return star.with_business_keys(star.clean_records(csv_records(_records(spark, root))).select(*star.typed_columns()))
+
+
+
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dimension(CUSTOMER)
+    return star.build_dimension(_keyed_lines(spark, root), CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dimension(SELLER)
+    return star.build_dimension(_keyed_lines(spark, root), SELLER)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dimension(PRODUCT)
+    return star.build_dimension(_keyed_lines(spark, root), PRODUCT)
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dimension(STORE)
+    return star.build_dimension(_keyed_lines(spark, root), STORE)
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dimension(SUPPLIER)
+    return star.build_dimension(_keyed_lines(spark, root), SUPPLIER)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root, materialize=False).dim_date
+    return star.date_dimension(_keyed_lines(spark, root))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -269,10 +280,6 @@ def _raw_with_lineage(spark: SparkSession, root: str) -> DataFrame:
     return star.raw_landing(_records(spark, root), with_lineage=True)
 
 
-def _keyed(spark: SparkSession, root: str) -> DataFrame:
-    return star.with_business_keys(typed_records(spark, root))
-
-
 def record_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantine list: records with numeric or date text that cannot be typed; stored, then read back."""
     folder = out or scratch_folder(spark, "quarantine")
@@ -280,7 +287,7 @@ def record_validation(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def entity_versions(spark: SparkSession, root: str) -> DataFrame:
-    return checks.entity_versions(_keyed(spark, root))
+    return checks.entity_versions(_star(spark, root).keyed)
 
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +296,8 @@ def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
-    return checks.hash_collision_check(_keyed(spark, root))
+    """Tuples per business key; repeated reads of a line add no tuple, so lines are not de-duplicated."""
+    return checks.hash_collision_check(_keyed_lines(spark, root))
 
 
 def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:
