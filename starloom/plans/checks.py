@@ -122,3 +122,30 @@ def approx_monthly_customers(keyed: DataFrame) -> DataFrame:
 def with_customer_key_only(typed: DataFrame) -> DataFrame:
     """Typed records with just the customer business key added."""
     return typed.withColumn(CUSTOMER.business_key, business_key(CUSTOMER.attributes))
+
+
+# Sales dated this many days or more before their file landed count as late.
+LATE_AFTER_DAYS = 90
+
+
+def late_sales(lines: DataFrame, landing_files: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing month: records, undated, late and future-dated sales, and the largest delay.
+
+    `lines` are distinct CSV lines with source_file and a typed sale_date.
+    A sale is late when its date is more than `late_after_days` days before
+    the day its file landed, and future-dated when it is after that day.
+    The file table has one row per file; Spark broadcasts it when it is
+    small and joins by sort-merge otherwise.
+    """
+    files = landing_files.select(
+        F.col("file_path").alias("source_file"), F.to_date("modified_at").alias("_landed")
+    )
+    delay = F.datediff(F.col("_landed"), F.col("sale_date"))
+    dated = lines.select("source_file", "sale_date").join(files, on="source_file", how="left")
+    return dated.groupBy(F.trunc("_landed", "month").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("sale_date").isNull()).alias("undated_records"),
+        F.count_if(delay > F.lit(late_after_days)).alias("late_records"),
+        F.count_if(delay < F.lit(0)).alias("future_dated_records"),
+        F.max(delay).alias("max_days_late"),
+    )

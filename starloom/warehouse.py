@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions import strict_mdy_date
 from starloom.plans import checks, jobs, marts, star, views
 from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SUPPLIER
 from starloom.sources import csv
@@ -300,6 +301,13 @@ def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.hash_collision_check(_keyed_lines(spark, root))
 
 
+def late_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing month, how many sales arrived long after they happened."""
+    lines = star.clean_records(star.number_lines(csv_records(_records(spark, root))))
+    typed = lines.select("source_file", strict_mdy_date("sale_date").alias("sale_date"))
+    return checks.late_sales(typed, read_table(spark, root, "landing_files"))
+
+
 def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:
     return checks.approx_country_customers(checks.with_customer_key_only(typed_records(spark, root)))
 
