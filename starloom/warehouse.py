@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions import strict_mdy_date
 from starloom.plans import checks, jobs, marts, star, views
-from starloom.schema import CUSTOMER, LINEAGE_FIELDS, PRODUCT, SELLER, STORE, SUPPLIER
+from starloom.schema import (
+    CUSTOMER,
+    DATE_FIELDS,
+    DOUBLE_FIELDS,
+    INTEGER_FIELDS,
+    LINEAGE_FIELDS,
+    PRODUCT,
+    SELLER,
+    STORE,
+    SUPPLIER,
+)
+from starloom.session import materialize
 from starloom.sources import csv
 from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, csv_records, landed_records
 from starloom.sources.store import publish, scratch_folder
-from starloom.session import materialize
 from starloom.sources.tables import read_table
 
 
@@ -30,8 +40,9 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_records")
 
 
-def _star(spark: SparkSession, root: str, materialize: bool = True) -> star.Star:
-    return star.Star(_records(spark, root), materialize=materialize)
+def _star(spark: SparkSession, root: str) -> star.Star:
+    """The star of the landed records; its typed, keyed records are written once when first used."""
+    return star.Star(_records(spark, root))
 
 
 # ------------------------------------------------------------ record level
@@ -49,33 +60,33 @@ def clean_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def lenient_numeric_cast(spark: SparkSession, root: str) -> DataFrame:
     """The 8 integer and 4 double fields typed leniently, per line."""
-    from starloom.schema import DOUBLE_FIELDS, INTEGER_FIELDS
-
     typed = star.typed_records(clean_records_view(landed_records(_records(spark, root))))
     return typed.select(*LINEAGE_FIELDS, *INTEGER_FIELDS, *DOUBLE_FIELDS)
 
 
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:
     """The three M/d/yyyy date fields parsed strictly, per line."""
-    from starloom.schema import DATE_FIELDS
-
     typed = star.typed_records(clean_records_view(landed_records(_records(spark, root))))
     return typed.select(*LINEAGE_FIELDS, *DATE_FIELDS)
 
 
 def ingest_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV line once with raw_sale_key 1..N in (source_file, source_line) order."""
     return star.ingest_sequence(_records(spark, root))
 
 
 def raw_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table: each CSV line once, cleaned, numbered, still text."""
     return star.raw_landing(_records(spark, root))
 
 
 def typed_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table with its numeric and date fields typed."""
     return star.typed_records(star.raw_landing(_records(spark, root)))
 
 
 def business_key(spark: SparkSession, root: str) -> DataFrame:
+    """raw_sale_key and the five entity business keys of every record."""
     return star.business_keys(star.with_business_keys(typed_records(spark, root)))
 
 
@@ -94,34 +105,42 @@ def _keyed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: one row per distinct typed customer tuple."""
     return star.build_dimension(_keyed_lines(spark, root), CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Seller dimension: one row per distinct typed seller tuple."""
     return star.build_dimension(_keyed_lines(spark, root), SELLER)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension: one row per distinct typed product tuple."""
     return star.build_dimension(_keyed_lines(spark, root), PRODUCT)
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store dimension: one row per distinct typed store tuple."""
     return star.build_dimension(_keyed_lines(spark, root), STORE)
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier dimension: one row per distinct typed supplier tuple."""
     return star.build_dimension(_keyed_lines(spark, root), SUPPLIER)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension: one row per distinct sale date."""
     return star.date_dimension(_keyed_lines(spark, root))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact: one row per raw record with dimension keys and measures."""
     return _star(spark, root).fact
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row widened with its date, customer, product, store and supplier."""
     return _star(spark, root).sales()
 
 
@@ -129,35 +148,42 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Product sales mart with sales rank and category subtotal."""
     s = _star(spark, root)
     return marts.report_product_sales(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
 
 def report_customer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Customer sales mart with spending rank and country subtotals."""
     s = _star(spark, root)
     return marts.report_customer_sales(s.mart_input, s.dimension(CUSTOMER), by="customer_bk")
 
 
 def report_time_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales mart with whole-year, previous-month and previous-year revenue."""
     return marts.report_time_sales(_star(spark, root).mart_input)
 
 
 def report_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Store sales mart with revenue rank and city and country subtotals."""
     s = _star(spark, root)
     return marts.report_store_sales(s.mart_input, s.dimension(STORE), by="store_bk")
 
 
 def report_supplier_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier sales mart with revenue rank and country subtotal."""
     s = _star(spark, root)
     return marts.report_supplier_sales(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), by=SUPPLIER_BY)
 
 
 def report_product_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Product quality mart with best and worst rating ranks and the correlation."""
     s = _star(spark, root)
     return marts.report_product_quality(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
 
 def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of product rating and units sold across products."""
     s = _star(spark, root)
     return marts.rating_sales_correlation(s.mart_input, s.dimension(PRODUCT), by="product_bk")
 
@@ -166,30 +192,36 @@ def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products, without ranking the whole mart."""
     s = _star(spark, root)
     return marts.top_products(s.mart_input, s.dimension(PRODUCT), 10, by="product_bk")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers who spent most, without ranking the whole mart."""
     s = _star(spark, root)
     return marts.top_customers(s.mart_input, s.dimension(CUSTOMER), 10, by="customer_bk")
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The five stores with most revenue, without ranking the whole mart."""
     s = _star(spark, root)
     return marts.top_stores(s.mart_input, s.dimension(STORE), 5, by="store_bk")
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The five suppliers with most revenue, without ranking the whole mart."""
     s = _star(spark, root)
     return marts.top_suppliers(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), 5, by=SUPPLIER_BY)
 
 
 def preview_time(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten months of the monthly mart."""
     return views.preview_time(report_time_sales(spark, root), 10)
 
 
 def preview_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten rows of the quality mart by its sort key."""
     return views.preview_quality(report_product_quality(spark, root), 10)
 
 
@@ -219,58 +251,72 @@ def _supplier_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vw_product_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_product_category_revenue(_product_mart_unranked(spark, root))
 
 
 def vw_product_rating_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_product_rating_reviews(_product_mart_unranked(spark, root))
 
 
 def vw_customer_country_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_customer_country_distribution(_customer_mart_unranked(spark, root))
 
 
 def vw_customer_avg_check(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_customer_avg_check(_customer_mart_unranked(spark, root))
 
 
 def vw_time_monthly_yearly_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_time_monthly_yearly_trends(report_time_sales(spark, root))
 
 
 def vw_time_revenue_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_time_revenue_comparison(report_time_sales(spark, root))
 
 
 def vw_time_avg_order_size(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_time_avg_order_size(report_time_sales(spark, root))
 
 
 def vw_store_city_country_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_store_city_country_distribution(_store_mart_unranked(spark, root))
 
 
 def vw_store_avg_check(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_store_avg_check(_store_mart_unranked(spark, root))
 
 
 def vw_supplier_avg_product_price(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_supplier_avg_product_price(_supplier_mart_unranked(spark, root))
 
 
 def vw_supplier_country_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_supplier_country_distribution(_supplier_mart_unranked(spark, root))
 
 
 def vw_quality_highest_rated_products(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_quality_highest_rated_products(report_product_quality(spark, root), 10)
 
 
 def vw_quality_lowest_rated_products(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_quality_lowest_rated_products(report_product_quality(spark, root), 10)
 
 
 def vw_quality_most_reviewed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst view over its mart; see starloom.plans.views."""
     return views.vw_quality_most_reviewed_products(report_product_quality(spark, root), 10)
 
 
@@ -288,6 +334,7 @@ def record_validation(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def entity_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Source ids whose entity attributes changed between records."""
     return checks.entity_versions(_star(spark, root).keyed)
 
 
@@ -309,10 +356,12 @@ def late_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per customer country."""
     return checks.approx_country_customers(checks.with_customer_key_only(typed_records(spark, root)))
 
 
 def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per sale month."""
     return checks.approx_monthly_customers(checks.with_customer_key_only(typed_records(spark, root)))
 
 
