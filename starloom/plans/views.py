@@ -82,3 +82,8 @@ def vw_quality_lowest_rated_products(quality_mart: DataFrame, k: int = 10) -> Da
 def vw_quality_most_reviewed_products(quality_mart: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the most reviews over their sales; a top-k read, no full sort."""
     return quality_mart.orderBy(F.col("review_count").desc_nulls_last(), F.col("product_key").asc()).limit(k)
+
+
+def vw_quality_rating_sales_correlation(quality_mart: DataFrame) -> DataFrame:
+    """The correlation the quality mart carries on every row, once."""
+    return quality_mart.select("rating_sales_correlation").distinct()

@@ -438,3 +438,32 @@ def resume_star_load(spark: SparkSession, root: str, folder: str | None = None)
         read_table(spark, root, "load_runs"),
         target,
     )
+
+
+# Analyst views named after their top-k reports.
+
+
+def vw_product_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products (same rows as top_products)."""
+    return top_products(spark, root)
+
+
+def vw_customer_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers who spent most (same rows as top_customers)."""
+    return top_customers(spark, root)
+
+
+def vw_store_top5(spark: SparkSession, root: str) -> DataFrame:
+    """The five stores with most revenue (same rows as top_stores)."""
+    return top_stores(spark, root)
+
+
+def vw_supplier_top5(spark: SparkSession, root: str) -> DataFrame:
+    """The five suppliers with most revenue (same rows as top_suppliers)."""
+    return top_suppliers(spark, root)
+
+
+def vw_quality_rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """The rating-to-units correlation of the quality mart, as one row."""
+    s = _star(spark, root)
+    return marts.rating_sales_correlation(s.mart_input, s.dimension(PRODUCT), by="product_bk")
