@@ -13,6 +13,8 @@ stored files, not from the landing folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,39 +58,68 @@ def star_build(
     # Typed and keyed once; the five dimensions, the dates and the fact read this copy.
     keyed = materialize(with_business_keys(typed_records(raw)), "keyed-records")
     stored: dict[str, DataFrame] = {"raw_landing": raw}
-    dims = {}
-    for d in DIMENSIONS:
-        dims[d.entity] = stored[d.table] = publish(build_dimension(keyed, d), warehouse, d.table)
-    stored["dim_date"] = publish(date_dimension(keyed), warehouse, "dim_date")
+    # The six dimensions are independent Spark jobs over the same stored
+    # records; submitting them together lets the scheduler overlap them.
+    builds = {d.table: (lambda d=d: build_dimension(keyed, d)) for d in DIMENSIONS}
+    builds["dim_date"] = lambda: date_dimension(keyed)
+    stored.update(_publish_concurrently(builds, warehouse))
+    dims = {d.entity: stored[d.table] for d in DIMENSIONS}
     stored["fact_sales"] = publish(fact_sales(keyed, dims, loaded_at), warehouse, "fact_sales")
     return stored
 
 
+def _publish_concurrently(builds: dict, warehouse: str, sort_keys: dict | None = None) -> dict[str, DataFrame]:
+    """Build and publish several tables from parallel driver threads; returns them read back."""
+
+    def run(name: str) -> DataFrame:
+        order = None
+        if sort_keys and name in sort_keys:
+            order = [F.col(c).asc_nulls_first() for c in sort_keys[name]]
+        return publish(builds[name](), warehouse, name, sort_by=order)
+
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(run, name) for name in builds}
+        return {name: futures[name].result() for name in builds}
+
+
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {name: read_current(spark, warehouse, name) for name in STAR_TABLES}
 
 
+class _LazyMarts(dict):
+    """Mart frames built on first access, so that ranking runs inside the publishing thread."""
+
+    def __init__(self, builders):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name):
+        value = self[name] = self._builders[name]()
+        return value
+
+    def keys(self):
+        return self._builders.keys()
+
+
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts over star tables (lazy; ranks are computed when a mart is built)."""
+    """The six marts over star tables; each is built (and ranked) when first used."""
     fact = star["fact_sales"]
-    return {
-        "report_product_sales": marts.report_product_sales(fact, star["dim_product"]),
-        "report_customer_sales": marts.report_customer_sales(fact, star["dim_customer"]),
-        "report_time_sales": marts.report_time_sales(fact),
-        "report_store_sales": marts.report_store_sales(fact, star["dim_store"]),
-        "report_supplier_sales": marts.report_supplier_sales(fact, star["dim_supplier"], star["dim_product"]),
-        "report_product_quality": marts.report_product_quality(fact, star["dim_product"]),
-    }
+    return _LazyMarts(
+        {
+            "report_product_sales": lambda: marts.report_product_sales(fact, star["dim_product"]),
+            "report_customer_sales": lambda: marts.report_customer_sales(fact, star["dim_customer"]),
+            "report_time_sales": lambda: marts.report_time_sales(fact),
+            "report_store_sales": lambda: marts.report_store_sales(fact, star["dim_store"]),
+            "report_supplier_sales": lambda: marts.report_supplier_sales(fact, star["dim_supplier"], star["dim_product"]),
+            "report_product_quality": lambda: marts.report_product_quality(fact, star["dim_product"]),
+        }
+    )
 
 
 def publish_marts(mart_frames: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
     """Store each mart with its declared schema, sorted by its sort key, as a new version."""
-    stored = {}
-    for name in MART_TABLES:
-        df = marts.conform_mart(mart_frames[name], name)
-        order = [F.col(c).asc_nulls_first() for c in MART_SORT_KEYS[name]]
-        stored[name] = publish(df, warehouse, name, sort_by=order)
-    return stored
+    builds = {name: (lambda name=name: marts.conform_mart(mart_frames[name], name)) for name in MART_TABLES}
+    return _publish_concurrently(builds, warehouse, MART_SORT_KEYS)
 
 
 def marts_build(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
