@@ -17,6 +17,7 @@ and re-deduplicate the landed records for every dimension it joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -325,6 +326,14 @@ class Star:
 
     @property
     def dims(self) -> dict[str, DataFrame]:
+        """All five dimensions; missing ones are built from parallel driver threads."""
+        missing = [d for d in DIMENSIONS if d.entity not in self._dims]
+        if len(missing) > 1:
+            keyed = self.keyed
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                built = list(pool.map(lambda d: build_dimension(keyed, d), missing))
+            for d, df in zip(missing, built):
+                self._dims[d.entity] = df
         return {d.entity: self.dimension(d) for d in DIMENSIONS}
 
     @cached_property
@@ -343,7 +352,8 @@ class Star:
         return star_join(self.fact, self.dims, self.dim_date)
 
     def tables(self) -> dict[str, DataFrame]:
-        out = {d.table: self.dimension(d) for d in DIMENSIONS}
+        dims = self.dims
+        out = {d.table: dims[d.entity] for d in DIMENSIONS}
         out["dim_date"] = self.dim_date
         out["fact_sales"] = self.fact
         return out
