@@ -85,13 +85,12 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int
     result is written once to the checkpoint folder, so the later count and
     offset steps read fixed values rather than a recomputed layout.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small frame; merged ranges are still in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     pos = F.col("_pos")
     staged = materialize(
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .select(
             *df.columns,
@@ -101,7 +100,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int
         "ranked",
     )
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition of the staged frame: bounded by `partitions`.
+    # One row per partition of the staged frame: bounded by the shuffle width.
     offsets = F.broadcast(bucket_offsets(counts, ["_part"]))
     return staged.join(offsets, on="_part", how="inner").select(
         *df.columns,
