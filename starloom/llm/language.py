@@ -150,6 +150,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, keep:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)  # a few vectors for each pair of languages
     kept = documents.select(*keep).schema
+    names = [*kept.names, "lang_pred", "score"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -162,9 +163,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, keep:
                     found, sure = model.predict(np.stack([features(t) for _, t in part]))
                     for (i, _), language, score in zip(part, found, sure, strict=True):
                         languages[i], scores[i] = model.languages[language], score
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(languages, pa.string()), pa.array(scores)], [*kept.names, "lang_pred", "score"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(languages, pa.string()), pa.array(scores)], names)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return documents.select(*keep, documents["text"].alias("judged_text")).mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return documents.select(*keep, documents["text"].alias("judged_text")).mapInArrow(
+        predict, kept.add("lang_pred", "string").add("score", "double")
+    )

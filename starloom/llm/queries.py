@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import language, licenses, mixing, packing, token_counts, toxicity
+from starloom.llm.main_text import extract_main_text
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.nearest_vectors import nearest_vectors
 from starloom.llm.similar_vectors import group_similar_vectors
@@ -92,3 +93,8 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding, searched among all."""
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("id") % 100 == 0)
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_main_text(read_table(spark, root, "pages"))

@@ -222,6 +222,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most LEXICON_SIZE words
     kept = documents.select(*keep).schema
+    names = [*kept.names, "score", "passages"]
     passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("sum", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,10 +232,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
             passages = [[{"first_word": a, "last_word": b, "sum": s} for a, b, s in found] for _, found in results]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([model.score(e) for e, _ in results]), pa.array(passages, pa.list_(passage))],
-                [*kept.names, "score", "passages"],
+                names,
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return documents.select(*keep, documents["text"].alias("judged_text")).mapInArrow(
-        score, f"{schema}, score double, passages array<struct<first_word:long, last_word:long, sum:double>>"
+        score, kept.add("score", "double").add("passages", "array<struct<first_word:long, last_word:long, sum:double>>")
     )
