@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.sampling import sample_per_class
 from starloom.session import materialize
@@ -222,7 +223,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most LEXICON_SIZE words
     kept = documents.select(*keep).schema
-    names = [*kept.names, "score", "passages"]
+    added = StructType.fromDDL("score double, passages array<struct<first_word:long, last_word:long, sum:double>>")
+    names = kept.names + added.names
     passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("sum", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,5 +238,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
             )
 
     return documents.select(*keep, documents["text"].alias("judged_text")).mapInArrow(
-        score, kept.add("score", "double").add("passages", "array<struct<first_word:long, last_word:long, sum:double>>")
+        score, StructType(kept.fields + added.fields)
     )
