@@ -9,8 +9,8 @@ shingle sets.
 
 Within a bucket of equal bands, every document is first compared with the
 smallest id only. Buckets that this leaves in several pieces are then
-compared across the pieces, so no link between pieces is lost and no
-large group of copies is ever expanded into all its pairs.
+compared as a whole, in blocks that return one row per document, so no
+link between pieces is lost and no pairs of a large group become rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, smallest_reachable
 from starloom.session import materialize
 
 BANDS, ROWS = 21, 6
@@ -34,6 +34,8 @@ HASHES = BANDS * ROWS
 BATCH = 21
 # A pair is given up when it is similar enough with less than this probability.
 MISS = 1e-4
+# Documents of one bucket that are compared with as many others at once.
+ROWS_PER_BLOCK = 256
 # Bytes of text that are hashed at once: the working arrays then fit the processor's cache.
 _BYTES_AT_ONCE = 1 << 20
 
@@ -227,7 +229,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
     stars = shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     links = _confirm(stars, candidates, percent)
-    links = links.union(_confirm(_across_pieces(shared, links), candidates, percent))
+    links = links.union(_link_pieces(shared, links, candidates, percent))
     components = connected_components(links).withColumnsRenamed({"node": "id"})
 
     groups = classes.join(components, "id", "left").where("members > 1 or component is not null")
@@ -238,14 +240,54 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     )
 
 
-def _across_pieces(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a band but are not yet in one component, without those compared before."""
-    pieces = connected_components(links)
-    placed = shared.join(pieces.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "first", F.coalesce("component", "id").alias("piece")
-    )
-    split = placed.groupBy("band").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low <> high").select("band")
-    placed = materialize(placed.join(split, "band"), "split-bands")
-    other = placed.select("band", F.col("id").alias("b"), F.col("piece").alias("other"))
-    pairs = placed.join(other, "band").where("piece < other and id <> first and b <> first")
-    return pairs.select(F.col("id").alias("a"), "b").distinct()
+def shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every two sets, from products of their incidence matrices."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    sizes = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(common.sum()), 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[part], column[part] - start] = 1
+        sizes += (holds @ holds.T).astype(np.int64)
+    return sizes
+
+
+def _link_pieces(shared: DataFrame, links: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Ties between documents that share a band whose documents are not yet in one component.
+
+    Every two documents of such a band meet in a block, which returns each
+    linked document with the smallest id that it reaches there.
+    """
+    pieces = connected_components(links).withColumnsRenamed({"node": "id"})
+    placed = shared.join(pieces, "id", "left").select("band", "id", F.coalesce("component", "id").alias("piece"))
+    split = placed.groupBy("band").agg(F.min("piece").alias("low"), F.max("piece").alias("high"), F.count(F.lit(1)).alias("members"))
+    split = split.where("low <> high").select("band", F.ceil(F.col("members") / ROWS_PER_BLOCK).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    dealt = placed.join(split, "band").select("band", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.select("band", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block["id"].to_numpy()
+        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        a, b = [], []
+        for i in range(len(ids) - 1):
+            found = i + 1 + _plausible(np.broadcast_to(signatures[i], (len(ids) - i - 1, HASHES)), signatures[i + 1 :], percent)
+            a.append(np.full(len(found), i))
+            b.append(found)
+        a, b = (np.concatenate([np.zeros(0, int), *parts]) for parts in (a, b))
+        if len(a):
+            sets = [np.frombuffer(v, np.uint64) for v in block["shingles"].to_pylist()]
+            sizes, both = np.array([len(s) for s in sets]), shared_sizes(sets)[a, b]
+            close = 100 * both >= percent * (sizes[a] + sizes[b] - both)
+            a, b = a[close], b[close]
+        least = smallest_reachable(a, b, ids)
+        return pa.table({"a": ids[least < ids], "b": least[least < ids]})
+
+    id_type = shared.schema["id"].dataType.simpleString()
+    compared = blocks.join(candidates, "id").groupBy("band", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return materialize(compared, "piece-links")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, smallest_reachable
 from starloom.llm.vectors import fit_centres, from_matrix, in_blocks, sample_vectors, to_matrix, usable_vectors
 from starloom.session import materialize
 
@@ -71,17 +71,6 @@ class Quantiser:
         return np.nonzero(estimate + error >= least - 1e-9)
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Per node: the smallest id that the links a-b reach."""
-    least = ids.copy()
-    while True:
-        before = least.copy()
-        np.minimum.at(least, a, before[b])
-        np.minimum.at(least, b, before[a])
-        if (least == before).all():
-            return least
-
-
 def group_similar_vectors(embeddings: DataFrame, least: float = 0.9, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """Link vectors whose cosine is `least` or more, and group what links connect.
 
@@ -163,7 +152,7 @@ def group_similar_vectors(embeddings: DataFrame, least: float = 0.9, key: str =
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, a_place, members["copies"].to_numpy()[b])
         np.add.at(links, b_place, queries["copies"].to_numpy()[a])
-        ties = _smallest_reachable(a_place, b_place, ids)
+        ties = smallest_reachable(a_place, b_place, ids)
         linked = links > 0
         return pa.table([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ties[linked])], names)
 
