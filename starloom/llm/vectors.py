@@ -29,9 +29,10 @@ def usable_vectors(embeddings: DataFrame, key: str, column: str) -> DataFrame:
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     """A column of equally long vectors without nulls as a matrix of `rows` rows."""
+    if not rows:
+        return np.zeros((0, 0))
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    flat = column.flatten() if rows else pa.array([], pa.float64())
-    return flat.to_numpy(zero_copy_only=False).reshape(rows, -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
