@@ -30,9 +30,9 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-DIMENSIONS = 4096
+DIMENSIONS = 2048
 # Documents of each language that training sees. Each counts twice: whole, and as a few words from its middle.
-TRAINING_ROWS = 1000
+TRAINING_ROWS = 600
 _ROWS_AT_ONCE = 1000
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -47,7 +47,7 @@ def features(text: str) -> np.ndarray:
     pairs = codes[:-1] * np.uint32(257) + codes[1:]
     triples = pairs[:-1] * np.uint32(257) + codes[2:]
     hashed = np.concatenate([codes, pairs + np.uint32(1 << 20), triples + np.uint32(1 << 28)]) * np.uint32(2654435761)
-    counts = np.bincount(hashed >> np.uint32(20), minlength=DIMENSIONS)
+    counts = np.bincount(hashed >> np.uint32(21), minlength=DIMENSIONS)
     return np.sqrt(counts / len(hashed)).astype(np.float32)
 
 
