@@ -12,6 +12,7 @@ it, a local session is created.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
+    if "PYSPARK_GATEWAY_PORT" in os.environ:  # started by spark-submit, which sets the master
+        return SparkSession.builder.appName("starloom").getOrCreate()
     from starloom.session import local_session
 
     return local_session()

@@ -61,7 +61,7 @@ def strict_mdy_date(text: Column | str) -> Column:
     """Date from exactly M/d/yyyy text that names a real calendar day, else NULL.
 
     '1/2/2021' and '01/02/2021' are 2021-01-02; '2/30/2021', '2021-01-02',
-    '1/2/21', '05/07/' and values with any other character are NULL.
+    '1/2/21', '05/07/', years before 1 and values with any other character are NULL.
     """
     s = _col(text)
-    return F.when(s.rlike(_MDY_SHAPE), F.try_to_date(s, "M/d/yyyy"))
+    return F.when(s.rlike(_MDY_SHAPE) & ~s.endswith("/0000"), F.try_to_date(s, "M/d/yyyy"))

@@ -66,7 +66,7 @@ def test_lenient_double_special_values(spark):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("1/2/2021", dt.date(2021, 1, 2)), ("01/02/2021", dt.date(2021, 1, 2)), ("2/30/2021", None),
+        ("1/2/2021", dt.date(2021, 1, 2)), ("01/02/2021", dt.date(2021, 1, 2)), ("2/30/2021", None), ("5/7/0000", None),
         ("13/1/2021", None), ("2021-01-02", None), ("1/2/21", None), ("05/07/", None), ("\t1/2/2021", None),
     ],
 )

@@ -120,3 +120,34 @@ def test_resume_load_skips_rows_of_unfinished_runs(spark, data_dir, scratch):
     star.append(spark.range(3).withColumnRenamed("id", "raw_sale_key"), "raw_landing", 7)
     runs = spark.createDataFrame([], "run_id long, job_name string, status string, files array<string>")
     assert star.committed("raw_landing", runs).count() == 0
+
+
+def test_resume_load_with_nothing_to_load_returns_no_rows(spark, data_dir, scratch):
+    from starloom.plans.incremental import resume_star_load
+
+    root = os.path.join(data_dir, "sf0.001")
+    records, files, runs = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("sale_records", "landing_files", "load_runs"))
+    assert resume_star_load(records, files.limit(0), runs, scratch).collect() == []
+
+
+def test_a_stopped_resume_load_is_repeated_in_full(spark, data_dir, scratch, monkeypatch):
+    from starloom.plans.incremental import IncrementalStar, resume_star_load, succeeded_star_runs
+
+    root = os.path.join(data_dir, "sf0.001")
+    args = [spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("sale_records", "landing_files", "load_runs")]
+    append = IncrementalStar.append
+
+    def stops_at_the_fact(self, df, name, run_id):
+        if name == "fact_sales":
+            raise RuntimeError("stopped")
+        append(self, df, name, run_id)
+
+    monkeypatch.setattr(IncrementalStar, "append", stops_at_the_fact)
+    with pytest.raises(RuntimeError, match="stopped"):
+        resume_star_load(*args, scratch)
+    monkeypatch.setattr(IncrementalStar, "append", append)
+    loaded = resume_star_load(*args, scratch).agg(F.sum("records")).first()[0]
+    star = IncrementalStar(spark, scratch)
+    raw = star.committed("raw_landing", star.run_log())
+    assert raw.count() == raw.select("raw_sale_key").distinct().count() == loaded
+    assert succeeded_star_runs(star.run_log()).count() == 1

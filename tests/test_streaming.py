@@ -60,3 +60,14 @@ def test_raw_landing_stream_keeps_each_line_once(spark, scratch):
     landing.start_raw_landing(landing.sale_record_stream(spark, feed, schema), table, ckpt).awaitTermination()
     rows = spark.read.parquet(table).orderBy("source_line").collect()
     assert [(r.source_line, r.sale_date) for r in rows] == [(1, "1/5/2021"), (2, None)]
+
+
+def test_files_of_any_age_are_loaded(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    for name, time in (("new", 1_700_000_000), ("old", 1_000_000)):
+        drop_file(spark, feed, name, [record(f"l/{name}.csv", 1, "1/5/2021", "10.00")], time)
+        landing.start_raw_landing(landing.sale_record_stream(spark, feed, schema), table, checkpoint).awaitTermination()
+    assert spark.read.parquet(table).count() == 2
