@@ -6,11 +6,12 @@ whole-stage code generation and never leave the JVM.
 
 from starloom.functions.calendar import date_key, month_start, month_start_from_date_key
 from starloom.functions.keys import business_key, hash_text
-from starloom.functions.money import money, money_average, money_sum, round_money, to_double
+from starloom.functions.money import add_money, money, money_average, money_count, money_sum, round_money, times, to_double
 from starloom.functions.parsing import lenient_double, lenient_int, strict_mdy_date
 from starloom.functions.text import clean_text, full_name
 
 __all__ = [
+    "add_money",
     "business_key",
     "clean_text",
     "date_key",
@@ -20,10 +21,12 @@ __all__ = [
     "lenient_int",
     "money",
     "money_average",
+    "money_count",
     "money_sum",
     "month_start",
     "month_start_from_date_key",
     "round_money",
     "strict_mdy_date",
+    "times",
     "to_double",
 ]

@@ -58,8 +58,7 @@ def number_in_buckets(
     prefixes), and the offset table is broadcast; otherwise Spark picks the
     join from the measured size.
     """
-    # Stating non-NULL buckets on both branches keeps their plans identical,
-    # so the counting branch reuses the main branch's shuffle output.
+    # Rows of a NULL bucket would be counted but not joined.
     not_null = None
     for c in bucket_cols:
         cond = F.col(c).isNotNull()

@@ -27,8 +27,3 @@ def attach_subtotal(df: DataFrame, group_cols: Sequence[str], value: Column, nam
         clause = df[c].eqNullSafe(totals[renamed[c]])
         cond = clause if cond is None else cond & clause
     return df.join(totals, on=cond, how="left").drop(*renamed.values())
-
-
-def group_totals(df: DataFrame, group_cols: Sequence[str], value: Column, name: str) -> DataFrame:
-    """One row per group with its aggregate, for views that only need the groups."""
-    return df.groupBy(*group_cols).agg(value.alias(name))

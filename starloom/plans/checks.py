@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import business_key, month_start
-from starloom.plans.star import typed_columns
-from starloom.schema import CUSTOMER, DATE_FIELDS, DIMENSIONS, DOUBLE_FIELDS, INTEGER_FIELDS, PRODUCT, SELLER, SOURCE_FIELDS
+from starloom.functions import month_start
+from starloom.plans.star import sales, typed
+from starloom.schema import CUSTOMER, DATE_FIELDS, DIMENSIONS, DOUBLE_FIELDS, INTEGER_FIELDS, PRODUCT, SELLER
 
 TYPED_FIELDS = sorted(INTEGER_FIELDS + DOUBLE_FIELDS + DATE_FIELDS)
 
@@ -26,15 +26,14 @@ def record_validation(raw: DataFrame) -> DataFrame:
     source_line and the 50 cleaned fields). bad_fields lists the field names
     in ascending order.
     """
-    exprs = {c: e for c, e in zip(SOURCE_FIELDS, typed_columns())}
-    flags = [F.when(F.col(f).isNotNull() & exprs[f].isNull(), F.lit(f)) for f in TYPED_FIELDS]
+    flags = [F.when(F.col(f).isNotNull() & typed(f).isNull(), F.lit(f)) for f in TYPED_FIELDS]
     out = raw.select(
         "raw_sale_key", "source_file", "source_line", F.array_compact(F.array(*flags)).alias("bad_fields")
     )
     return out.where(F.size("bad_fields") > F.lit(0))
 
 
-def entity_versions(keyed: DataFrame) -> DataFrame:
+def entity_versions(sale_records: DataFrame) -> DataFrame:
     """Source ids that map to more than one dimension row (entity attributes changed).
 
     Counting distinct business keys is counting distinct surrogate keys: the
@@ -43,7 +42,8 @@ def entity_versions(keyed: DataFrame) -> DataFrame:
     parts = []
     for dim in (CUSTOMER, SELLER, PRODUCT):
         pairs = (
-            keyed.where(F.col(dim.source_id).isNotNull())
+            sales(sale_records, [dim.source_id, dim.business_key])
+            .where(F.col(dim.source_id).isNotNull())
             .groupBy(F.col(dim.source_id).alias("source_id"), F.col(dim.business_key).alias("_bk"))
             .agg(F.count(F.lit(1)).alias("_records"))
         )
@@ -119,11 +119,6 @@ def approx_monthly_customers(keyed: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_key_only(typed: DataFrame) -> DataFrame:
-    """Typed records with just the customer business key added."""
-    return typed.withColumn(CUSTOMER.business_key, business_key(CUSTOMER.attributes))
-
-
 # Sales dated this many days or more before their file landed count as late.
 LATE_AFTER_DAYS = 90
 

@@ -1,7 +1,8 @@
 """The two batch jobs and the publishing steps around them.
 
 * `star_build`: landed records -> raw_landing, five entity dimensions,
-  dim_date and fact_sales, each published as a new table version.
+  dim_date and fact_sales, published together as one new version. The fact is
+  written last; until it is committed, readers keep the earlier star.
 * `marts_build`: the stored star -> six marts, each cast to its declared
   schema, stored sorted by its sort key.
 
@@ -29,9 +30,9 @@ from starloom.plans.star import (
 )
 from starloom.session import materialize
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
-from starloom.sources.csv import NoCsvFilesError
+from starloom.sources.csv import NoCsvFilesError, read_landing_csv
 from starloom.sources.landing import csv_files
-from starloom.sources.store import publish, read_current
+from starloom.sources.store import new_version, publish, read_set
 
 
 def require_csv_files(landing_files: DataFrame) -> None:
@@ -54,7 +55,20 @@ def star_build(
 ) -> dict[str, DataFrame]:
     """Land the raw table and publish the star; returns every stored table read back."""
     require_csv_files(landing_files)
-    raw = publish(raw_landing(sale_records), warehouse, "raw_landing")
+    return _build_star(sale_records, warehouse, loaded_at)
+
+
+def csv_star_build(
+    spark: SparkSession, folder: str, warehouse: str, loaded_at: Column | None = None
+) -> dict[str, DataFrame]:
+    """`star_build` from the CSV files of a folder, at any depth."""
+    # A multi-line file is parsed from its start by one task; numbering reads the records twice.
+    return _build_star(materialize(read_landing_csv(spark, folder), "csv-records"), warehouse, loaded_at)
+
+
+def _build_star(sale_records: DataFrame, warehouse: str, loaded_at: Column | None) -> dict[str, DataFrame]:
+    version = new_version()
+    raw = publish(raw_landing(sale_records), warehouse, "raw_landing", version=version)
     # Typed and keyed once; the five dimensions, the dates and the fact read this copy.
     keyed = materialize(with_business_keys(typed_records(raw)), "keyed-records")
     stored: dict[str, DataFrame] = {"raw_landing": raw}
@@ -62,20 +76,22 @@ def star_build(
     # records; submitting them together lets the scheduler overlap them.
     builds = {d.table: (lambda d=d: build_dimension(keyed, d)) for d in DIMENSIONS}
     builds["dim_date"] = lambda: date_dimension(keyed)
-    stored.update(_publish_concurrently(builds, warehouse))
+    stored.update(_publish_concurrently(builds, warehouse, version=version))
     dims = {d.entity: stored[d.table] for d in DIMENSIONS}
-    stored["fact_sales"] = publish(fact_sales(keyed, dims, loaded_at), warehouse, "fact_sales")
+    stored["fact_sales"] = publish(fact_sales(keyed, dims, loaded_at), warehouse, "fact_sales", version=version)
     return stored
 
 
-def _publish_concurrently(builds: dict, warehouse: str, sort_keys: dict | None = None) -> dict[str, DataFrame]:
+def _publish_concurrently(
+    builds: dict, warehouse: str, sort_keys: dict | None = None, version: str | None = None
+) -> dict[str, DataFrame]:
     """Build and publish several tables from parallel driver threads; returns them read back."""
 
     def run(name: str) -> DataFrame:
         order = None
         if sort_keys and name in sort_keys:
             order = [F.col(c).asc_nulls_first() for c in sort_keys[name]]
-        return publish(builds[name](), warehouse, name, sort_by=order)
+        return publish(builds[name](), warehouse, name, sort_by=order, version=version)
 
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
         futures = {name: pool.submit(run, name) for name in builds}
@@ -83,7 +99,8 @@ def _publish_concurrently(builds: dict, warehouse: str, sort_keys: dict | None =
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    return {name: read_current(spark, warehouse, name) for name in STAR_TABLES}
+    """The tables of the last star that was published whole."""
+    return read_set(spark, warehouse, STAR_TABLES, last="fact_sales")
 
 
 class _LazyMarts(dict):
@@ -127,9 +144,6 @@ def marts_build(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return publish_marts(build_marts(read_star(spark, warehouse)), warehouse)
 
 
-WRITERS_PER_MONTH = 16
-
-
 def fact_month_partitions(fact: DataFrame, folder: str) -> DataFrame:
     """Write the fact partitioned by sale month ('yyyy-MM', NULL for undated sales).
 
@@ -141,8 +155,7 @@ def fact_month_partitions(fact: DataFrame, folder: str) -> DataFrame:
         F.format_string("%04d-%02d", (F.col("date_key") / F.lit(10000)).cast("int"), ((F.col("date_key") / F.lit(100)).cast("int") % F.lit(100))),
     )
     with_month = fact.withColumn("sale_month", month)
-    # Spread each month over a few writers so a busy month is not one task.
-    salt = F.pmod(F.xxhash64("fact_sale_key"), F.lit(WRITERS_PER_MONTH))
-    with_month.repartition("sale_month", salt).write.mode("errorifexists").partitionBy("sale_month").parquet(folder)
+    # Adaptive execution splits busy months over several writers, by their measured size.
+    with_month.hint("rebalance", "sale_month").write.mode("errorifexists").partitionBy("sale_month").parquet(folder)
     stored = fact.sparkSession.read.schema(with_month.schema).parquet(folder)
     return stored.groupBy(F.col("sale_month").cast("string").alias("month")).agg(F.count(F.lit(1)).cast("long").alias("rows"))

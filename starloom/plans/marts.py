@@ -4,11 +4,12 @@ Each mart aggregates the fact by one dimension key first (Spark combines
 partial aggregates map-side, so a product in a tenth of all sales costs one
 row per partition), and only then joins the dimension attributes it needs.
 Money is summed exactly as decimals and rounded to cents half away from
-zero; subtotals add the rounded totals and round again. Ranks are gap-free
+zero; subtotals add the rounded totals. Ranks are gap-free
 row numbers over a total order that ends on the surrogate key, computed in
 parallel by `rank_rows`. Every mart has a `*_measures` form without the
 rank, which views and top-k reads use so that they do not sort the whole
-mart.
+mart. Aggregates that subtotals or ranks read again are written once, one row
+per entity, so the sales themselves are read once per mart and never copied.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
+    add_money,
     full_name,
     money,
     money_average,
+    money_count,
     money_sum,
     month_start_from_date_key,
     round_money,
+    times,
     to_double,
 )
 from starloom.operators.correlation import correlation, safe_corr
 from starloom.operators.numbering import rank_rows
 from starloom.operators.subtotals import attach_subtotal
 from starloom.schema import MART_SCHEMAS
+from starloom.session import materialize
 
 
 def conform_mart(df: DataFrame, table: str) -> DataFrame:
@@ -105,7 +110,7 @@ def product_measures(fact: DataFrame, dim_product: DataFrame, by: str = "product
         round_money(money("product_rating")).alias("_rating"),
         (F.col("product_reviews").cast("long") * F.col("order_count")).alias("total_reviews"),
     )
-    return attach_subtotal(m, ["product_category"], round_money(F.sum("_revenue")), "_category_revenue")
+    return attach_subtotal(materialize(m, "product-totals"), ["product_category"], F.sum("_revenue"), "_category_revenue")
 
 
 def _finish_product_sales(m: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def customer_measures(fact: DataFrame, dim_customer: DataFrame, by: str = "custo
     per_key = fact.groupBy(by).agg(
         money_sum("sale_total_price").alias("_spent_exact"),
         F.count(F.lit(1)).alias("order_count"),
-        F.count(money("sale_total_price")).alias("_priced"),
+        money_count("sale_total_price").alias("_priced"),
     )
     named = dim_customer.withColumn(
         "customer_full_name", full_name("customer_first_name", "customer_last_name")
@@ -156,8 +161,8 @@ def customer_measures(fact: DataFrame, dim_customer: DataFrame, by: str = "custo
         "order_count",
         money_average("_spent_exact", "_priced").alias("_avg"),
     )
-    m = attach_subtotal(m, ["customer_country"], F.count(F.lit(1)), "country_customer_count")
-    return attach_subtotal(m, ["customer_country"], round_money(F.sum("_spent")), "_country_spent")
+    m = attach_subtotal(materialize(m, "customer-totals"), ["customer_country"], F.count(F.lit(1)), "country_customer_count")
+    return attach_subtotal(m, ["customer_country"], F.sum("_spent"), "_country_spent")
 
 
 def _finish_customer_sales(m: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def report_time_sales(fact: DataFrame) -> DataFrame:
         .agg(
             money_sum("sale_total_price").alias("_revenue_exact"),
             F.count(F.lit(1)).alias("order_count"),
-            F.count(money("sale_total_price")).alias("_priced"),
+            money_count("sale_total_price").alias("_priced"),
         )
     )
     m = per_month.select(
@@ -214,7 +219,7 @@ def report_time_sales(fact: DataFrame) -> DataFrame:
     whole_year = Window.partitionBy("year_number")
     m = m.select(
         "*",
-        round_money(F.sum("_monthly").over(whole_year)).alias("_yearly"),
+        F.sum("_monthly").over(whole_year).alias("_yearly"),
         F.lag("_monthly").over(in_order).alias("_previous_month"),
         F.lag("_monthly").over(same_month).alias("_previous_year"),
     )
@@ -242,7 +247,7 @@ def store_measures(fact: DataFrame, dim_store: DataFrame, by: str = "store_key")
     per_key = fact.groupBy(by).agg(
         money_sum("sale_total_price").alias("_revenue_exact"),
         F.count(F.lit(1)).alias("order_count"),
-        F.count(money("sale_total_price")).alias("_priced"),
+        money_count("sale_total_price").alias("_priced"),
     )
     m = _attach(per_key, dim_store, by, "store_key", ["store_name", "store_city", "store_country"]).select(
         "store_key",
@@ -253,8 +258,8 @@ def store_measures(fact: DataFrame, dim_store: DataFrame, by: str = "store_key")
         "order_count",
         money_average("_revenue_exact", "_priced").alias("_avg"),
     )
-    m = attach_subtotal(m, ["store_city", "store_country"], round_money(F.sum("_revenue")), "_city_revenue")
-    return attach_subtotal(m, ["store_country"], round_money(F.sum("_revenue")), "_country_revenue")
+    m = attach_subtotal(materialize(m, "store-totals"), ["store_city", "store_country"], F.sum("_revenue"), "_city_revenue")
+    return attach_subtotal(m, ["store_country"], F.sum("_revenue"), "_country_revenue")
 
 
 def _finish_store_sales(m: DataFrame) -> DataFrame:
@@ -304,10 +309,10 @@ def supplier_measures(
     prices = dim_product.select(prod_by, money("product_price").alias("_price"))
     priced = pairs.join(prices, on=prod_by, how="left")
     per_key = priced.groupBy(sup_by).agg(
-        F.sum("_revenue_exact").alias("_revenue_exact"),
+        add_money("_revenue_exact").alias("_revenue_exact"),
         F.sum("_units").alias("total_units_sold"),
         F.sum("_rows").alias("order_count"),
-        F.sum(F.col("_price") * F.col("_rows")).alias("_price_total"),
+        add_money(times("_price", "_rows")).alias("_price_total"),
         F.sum(F.when(F.col("_price").isNotNull(), F.col("_rows"))).alias("_priced_rows"),
     )
     m = _attach(per_key, dim_supplier, sup_by, "supplier_key", ["supplier_name", "supplier_country"]).select(
@@ -319,7 +324,7 @@ def supplier_measures(
         money_average("_price_total", "_priced_rows").alias("_avg_price"),
         "order_count",
     )
-    return attach_subtotal(m, ["supplier_country"], round_money(F.sum("_revenue")), "_country_revenue")
+    return attach_subtotal(materialize(m, "supplier-totals"), ["supplier_country"], F.sum("_revenue"), "_country_revenue")
 
 
 def _finish_supplier_sales(m: DataFrame) -> DataFrame:
@@ -361,6 +366,8 @@ def top_suppliers(
 
 def highest_rating_order() -> list[Column]:
     return [_desc("avg_rating"), _desc("review_count"), _key("product_key")]
+
+
 def lowest_rating_order() -> list[Column]:
     return [_asc_first("avg_rating"), _asc_first("review_count"), _key("product_key")]
 
@@ -388,7 +395,7 @@ def rating_sales_correlation(fact: DataFrame, dim_product: DataFrame, by: str =
 
 
 def report_product_quality(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
-    m = quality_measures(fact, dim_product, by)
+    m = materialize(quality_measures(fact, dim_product, by), "product-quality")
     corr_value = m.agg(
         safe_corr(F.col("total_units_sold").cast("double"), F.col("avg_rating"))
     ).scalar()

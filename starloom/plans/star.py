@@ -17,6 +17,7 @@ and re-deduplicate the landed records for every dimension it joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -53,9 +54,8 @@ KEY_PREFIX_DIGITS = 3
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Trim every source field and turn empty text into NULL; lineage columns pass through."""
-    keep = [c for c in records.columns if c not in SOURCE_FIELDS]
-    return records.select(*keep, *[clean_text(f).alias(f) for f in SOURCE_FIELDS])
+    """Trim the source fields (spaces only) and turn empty text into NULL; other columns pass through."""
+    return records.select(*[clean_text(c).alias(c) if c in SOURCE_FIELDS else F.col(c) for c in records.columns])
 
 
 def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
@@ -66,8 +66,7 @@ def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
     lines). Each block is sorted by line, where copies sit next to each
     other: the first copy is kept and numbered with `dense_rank`, plus the
     count of distinct lines in all earlier blocks. Those counts come from a
-    three-column distinct over the same shuffle output, so the wide rows
-    are never hashed as a whole.
+    second scan that reads only the two columns of the line's key.
     """
     block = ((F.col("source_line") - F.lit(1)) / F.lit(LINES_PER_BLOCK)).cast("long")
     blocked = (
@@ -75,12 +74,8 @@ def number_lines(lines: DataFrame, name: str = "raw_sale_key") -> DataFrame:
         .where(F.col("source_file").isNotNull() & F.col("_block").isNotNull())
         .repartition("source_file", "_block")
     )
-    counts = (
-        blocked.select("source_file", "_block", "source_line")
-        .distinct()
-        .groupBy("source_file", "_block")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    distinct_lines = blocked.select("source_file", "_block", "source_line").distinct()
+    counts = distinct_lines.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = bucket_offsets(counts, ["source_file", "_block"])
     in_block = Window.partitionBy("source_file", "_block").orderBy("source_line")
     ranked = blocked.join(offsets, on=["source_file", "_block"], how="inner").select(
@@ -111,25 +106,20 @@ def raw_landing(sale_records: DataFrame, with_lineage: bool = False) -> DataFram
     return numbered.select("raw_sale_key", *lineage, *SOURCE_FIELDS)
 
 
-def typed_columns(prefix_cols: list[str] | None = None) -> list[Column]:
-    """Expressions that type the 50 cleaned fields, in source order."""
-    out: list[Column] = [F.col(c) for c in (prefix_cols or [])]
-    for field in SOURCE_FIELDS:
-        if field in INTEGER_FIELDS:
-            out.append(lenient_int(field).alias(field))
-        elif field in DOUBLE_FIELDS:
-            out.append(lenient_double(field).alias(field))
-        elif field in DATE_FIELDS:
-            out.append(strict_mdy_date(field).alias(field))
-        else:
-            out.append(F.col(field))
-    return out
+def typed(field: str) -> Column:
+    """A cleaned source field as its type; other columns as they are."""
+    if field in INTEGER_FIELDS:
+        return lenient_int(field).alias(field)
+    if field in DOUBLE_FIELDS:
+        return lenient_double(field).alias(field)
+    if field in DATE_FIELDS:
+        return strict_mdy_date(field).alias(field)
+    return F.col(field)
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
-    """raw_sale_key and the 50 fields typed; no row is dropped."""
-    extra = [c for c in raw.columns if c not in SOURCE_FIELDS]
-    return raw.select(*typed_columns(extra))
+def typed_records(cleaned: DataFrame) -> DataFrame:
+    """The same columns, source fields typed; no row is dropped."""
+    return cleaned.select(*[typed(c) for c in cleaned.columns])
 
 
 def with_business_keys(typed: DataFrame) -> DataFrame:
@@ -137,6 +127,25 @@ def with_business_keys(typed: DataFrame) -> DataFrame:
     return typed.withColumns({d.business_key: business_key(d.attributes) for d in DIMENSIONS})
 
 
+def keyed_lines(sale_records: DataFrame) -> DataFrame:
+    """Typed CSV lines with their business keys, repeated reads included.
+
+    A dimension is the set of distinct attribute tuples, which repeated
+    reads do not change, so dimensions skip de-duplicating the lines.
+    """
+    return with_business_keys(typed_records(clean_records(csv_records(sale_records))))
+
+
+def sales(sale_records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of every sale, each line once: business keys, date key, measures.
+
+    Only the fields that these columns need are read, and only the columns
+    themselves are shuffled.
+    """
+    lines = keyed_lines(sale_records).withColumn("date_key", date_key("sale_date"))
+    return lines.select(*LINEAGE_FIELDS, *columns).distinct().select(*columns)
+
+
 def business_keys(keyed: DataFrame) -> DataFrame:
     return keyed.select("raw_sale_key", *[d.business_key for d in DIMENSIONS])
 
@@ -267,49 +276,40 @@ STAR_JOIN_COLUMNS = [
 ]
 
 
-def star_join(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
-    """Every fact row widened with its date, customer, product, store and supplier attributes."""
-    sales = fact.join(dim_date.select("date_key", "sale_date", "year_number", "month_number"), "date_key", "left")
-    for entity in ("customer", "product", "store", "supplier"):
-        dim = dims[entity]
-        sales = sales.join(dim, on=f"{entity}_key", how="left")
-    return sales.select(*STAR_JOIN_COLUMNS)
+def star_join(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every sale widened with its date, customer, product, store and supplier.
 
-
-MART_INPUT_COLUMNS = [
-    "customer_bk",
-    "product_bk",
-    "store_bk",
-    "supplier_bk",
-    "date_key",
-    "sale_quantity",
-    "sale_total_price",
-]
+    One fact row belongs to each record, so the records are joined with each
+    dimension once, by business key; calendar values follow from the date.
+    """
+    joined = ("customer", "product", "store", "supplier")
+    wide = keyed.select(
+        F.col("raw_sale_key").alias("fact_sale_key"),
+        "sale_date",
+        F.year("sale_date").alias("year_number"),
+        F.month("sale_date").alias("month_number"),
+        "sale_quantity",
+        "sale_total_price",
+        *[f"{entity}_bk" for entity in joined],
+    )
+    for entity in joined:
+        wanted = [c for c in STAR_JOIN_COLUMNS if c.startswith(f"{entity}_")]
+        wide = wide.join(dims[entity].select(f"{entity}_bk", *wanted), on=f"{entity}_bk", how="left")
+    return wide.select(*STAR_JOIN_COLUMNS)
 
 
 class Star:
     """The star schema of one load, built lazily from the landed sale records.
 
     The typed, keyed records (raw_sale_key, the 50 typed fields and the five
-    business keys) are the one shared intermediate: with `materialize`
-    they are written once to the checkpoint folder, and the dimensions, the
-    fact and the mart inputs all read that copy instead of re-reading and
-    re-deduplicating the landed records. A query that uses them only once
-    passes `materialize=False`.
-
-    `mart_input` keeps per-sale business keys, date key and measures, so a
-    mart aggregates by business key first and joins its one dimension to
-    the aggregate, never to every sale.
+    business keys) are the one shared intermediate: they are written once to
+    the checkpoint folder, and the dimensions and the fact read that copy
+    instead of re-reading and re-deduplicating the landed records.
     """
 
-    def __init__(self, sale_records: DataFrame, loaded_at: Column | None = None, materialize: bool = True):
+    def __init__(self, sale_records: DataFrame, loaded_at: Column | None = None):
         self._sale_records = sale_records
         self._loaded_at = loaded_at
-        self._materialize = materialize
-        self._dims: dict[str, DataFrame] = {}
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df, "keyed-records") if self._materialize else df
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -317,24 +317,18 @@ class Star:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return self._keep(with_business_keys(typed_records(self.raw)))
+        return materialize(with_business_keys(typed_records(self.raw)), "keyed-records")
 
-    def dimension(self, dim: Dimension) -> DataFrame:
-        if dim.entity not in self._dims:
-            self._dims[dim.entity] = build_dimension(self.keyed, dim)
-        return self._dims[dim.entity]
-
-    @property
+    @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        """All five dimensions; missing ones are built from parallel driver threads."""
-        missing = [d for d in DIMENSIONS if d.entity not in self._dims]
-        if len(missing) > 1:
-            keyed = self.keyed
-            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
-                built = list(pool.map(lambda d: build_dimension(keyed, d), missing))
-            for d, df in zip(missing, built):
-                self._dims[d.entity] = df
-        return {d.entity: self.dimension(d) for d in DIMENSIONS}
+        """The five dimensions, numbered and written by parallel driver threads."""
+        keyed = self.keyed
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            built = pool.map(lambda d: materialize(build_dimension(keyed, d), d.table), DIMENSIONS)
+            return {d.entity: df for d, df in zip(DIMENSIONS, built)}
+
+    def dimension(self, dim: Dimension) -> DataFrame:
+        return self.dims[dim.entity]
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -344,12 +338,8 @@ class Star:
     def fact(self) -> DataFrame:
         return fact_sales(self.keyed, self.dims, self._loaded_at)
 
-    @cached_property
-    def mart_input(self) -> DataFrame:
-        return self.keyed.withColumn("date_key", date_key("sale_date")).select(*MART_INPUT_COLUMNS)
-
     def sales(self) -> DataFrame:
-        return star_join(self.fact, self.dims, self.dim_date)
+        return star_join(self.keyed, self.dims)
 
     def tables(self) -> dict[str, DataFrame]:
         dims = self.dims

@@ -9,6 +9,8 @@ counts each (source_file, source_line) once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,13 @@ def csv_records(sale_records: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(sale_records: DataFrame) -> DataFrame:
-    """Each line of each CSV file once.
+def landed_records(sale_records: DataFrame, fields: Sequence[str] = tuple(SOURCE_FIELDS)) -> DataFrame:
+    """Each line of each CSV file once, with the wanted source fields.
 
-    Repeated reads of one line are equal in every column, so dropping them
-    is a `distinct` that Spark combines map-side before the shuffle.
+    Repeated reads of one line are equal in every column, so any of them
+    serves, and the line's file and number are all that is compared.
     """
-    return csv_records(sale_records).distinct()
+    return csv_records(sale_records).select(*LINEAGE_FIELDS, *fields).dropDuplicates(LINEAGE_FIELDS)
 
 
 def csv_files(landing_files: DataFrame) -> DataFrame:
@@ -82,10 +84,3 @@ def conform_to_headers(records: DataFrame, landing_files: DataFrame) -> DataFram
             for field in SOURCE_FIELDS
         ],
     )
-
-
-def clean_records_view(records: DataFrame) -> DataFrame:
-    """source_file, source_line and the 50 fields trimmed (spaces only), empty text as NULL."""
-    from starloom.functions import clean_text
-
-    return records.select(*LINEAGE_FIELDS, *[clean_text(f).alias(f) for f in SOURCE_FIELDS])

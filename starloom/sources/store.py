@@ -34,8 +34,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def new_version_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version() -> str:
+    """A folder name that sorts after those of earlier versions."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
@@ -61,35 +62,32 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_set(spark: SparkSession, root: str, names: Sequence[str], last: str) -> dict[str, DataFrame]:
+    """Tables that were published under one version, the newest whose `last` written table is committed."""
+    path = current_version(spark, root, last)
+    if path is None:
+        raise FileNotFoundError(f"table {last} has no committed version under {root}")
+    version = path.rsplit("/", 1)[1]
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}") for name in names}
+
+
 def publish(
     df: DataFrame,
     root: str,
     name: str,
     sort_by: Sequence[Column | str] | None = None,
-    partition_by: Sequence[str] | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Write `df` as the new current version of table `name`; returns the table read back.
 
     With `sort_by`, rows are range-partitioned and sorted on it, so the
     write stays parallel and the part files hold consecutive key ranges.
+    Tables that belong together share a `version`; see `read_set`.
     """
     spark = df.sparkSession
-    path = new_version_path(root, name)
+    path = f"{root.rstrip('/')}/{name}/{version or new_version()}"
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
-def append(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Append rows to the current version of a table; the committer makes the batch all-or-nothing."""
-    spark = df.sparkSession
-    path = current_version(spark, root, name)
-    if path is None:
-        raise FileNotFoundError(f"table {name} has no committed version under {root}")
-    df.write.mode("append").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -12,28 +12,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions import strict_mdy_date
 from starloom.plans import checks, jobs, marts, star, views
 from starloom.schema import (
     CUSTOMER,
     DATE_FIELDS,
     DOUBLE_FIELDS,
     INTEGER_FIELDS,
-    LINEAGE_FIELDS,
     PRODUCT,
     SELLER,
     STORE,
     SUPPLIER,
+    Dimension,
 )
 from starloom.session import materialize
 from starloom.sources import csv
-from starloom.sources.landing import clean_records_view, conform_to_headers, csv_files, csv_records, landed_records
+from starloom.sources.landing import conform_to_headers, csv_files, landed_records
 from starloom.sources.store import publish, scratch_folder
 from starloom.sources.tables import read_table
 
 
-# Marts computed straight from typed records group by business keys.
+# Marts computed straight from landed records group by business keys.
 SUPPLIER_BY = ("supplier_bk", "product_bk")
+AMOUNT, UNITS = "sale_total_price", "sale_quantity"
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +41,20 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> star.Star:
-    """The star of the landed records; its typed, keyed records are written once when first used."""
+    """The star of the landed records; its typed, keyed records and dimensions are written once when first used."""
     return star.Star(_records(spark, root))
 
 
+def _dimension(spark: SparkSession, root: str, dim: Dimension) -> DataFrame:
+    return star.build_dimension(star.keyed_lines(_records(spark, root)), dim)
+
+
+def _inputs(spark: SparkSession, root: str, measures: list[str], *dims: Dimension) -> list[DataFrame]:
+    """What a mart reads: measures of every sale by business key, and the dimensions of those keys."""
+    sales = star.sales(_records(spark, root), [*[d.business_key for d in dims], *measures])
+    return [sales, *[_dimension(spark, root, d) for d in dims]]
+
+
 # ------------------------------------------------------------ record level
 
 
@@ -55,19 +65,17 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_strings(spark: SparkSession, root: str) -> DataFrame:
     """Each CSV line once, every field trimmed (spaces only) and empty text as NULL."""
-    return clean_records_view(landed_records(_records(spark, root)))
+    return star.clean_records(landed_records(_records(spark, root)))
 
 
 def lenient_numeric_cast(spark: SparkSession, root: str) -> DataFrame:
     """The 8 integer and 4 double fields typed leniently, per line."""
-    typed = star.typed_records(clean_records_view(landed_records(_records(spark, root))))
-    return typed.select(*LINEAGE_FIELDS, *INTEGER_FIELDS, *DOUBLE_FIELDS)
+    return star.typed_records(star.clean_records(landed_records(_records(spark, root), INTEGER_FIELDS + DOUBLE_FIELDS)))
 
 
 def parse_dates(spark: SparkSession, root: str) -> DataFrame:
     """The three M/d/yyyy date fields parsed strictly, per line."""
-    typed = star.typed_records(clean_records_view(landed_records(_records(spark, root))))
-    return typed.select(*LINEAGE_FIELDS, *DATE_FIELDS)
+    return star.typed_records(star.clean_records(landed_records(_records(spark, root), DATE_FIELDS)))
 
 
 def ingest_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -75,9 +83,10 @@ def ingest_sequence(spark: SparkSession, root: str) -> DataFrame:
     return star.ingest_sequence(_records(spark, root))
 
 
-def raw_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table: each CSV line once, cleaned, numbered, still text."""
-    return star.raw_landing(_records(spark, root))
+def raw_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the raw table, each CSV line once, cleaned, numbered, still text; returns it as stored."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    return publish(star.raw_landing(_records(spark, root)), target, "raw_landing")
 
 
 def typed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -93,45 +102,34 @@ def business_key(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- star
 
 
-def _keyed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, keyed CSV lines, repeated reads included.
-
-    A dimension is the set of distinct attribute tuples, which repeated
-    reads of a line do not change, so dimension queries skip de-duplication
-    and numbering of the lines.
-    """
-    return star.with_business_keys(star.clean_records(csv_records(_records(spark, root))).select(*star.typed_columns()))
-
-
-
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension: one row per distinct typed customer tuple."""
-    return star.build_dimension(_keyed_lines(spark, root), CUSTOMER)
+    return _dimension(spark, root, CUSTOMER)
 
 
 def dim_seller(spark: SparkSession, root: str) -> DataFrame:
     """Seller dimension: one row per distinct typed seller tuple."""
-    return star.build_dimension(_keyed_lines(spark, root), SELLER)
+    return _dimension(spark, root, SELLER)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension: one row per distinct typed product tuple."""
-    return star.build_dimension(_keyed_lines(spark, root), PRODUCT)
+    return _dimension(spark, root, PRODUCT)
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
     """Store dimension: one row per distinct typed store tuple."""
-    return star.build_dimension(_keyed_lines(spark, root), STORE)
+    return _dimension(spark, root, STORE)
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Supplier dimension: one row per distinct typed supplier tuple."""
-    return star.build_dimension(_keyed_lines(spark, root), SUPPLIER)
+    return _dimension(spark, root, SUPPLIER)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension: one row per distinct sale date."""
-    return star.date_dimension(_keyed_lines(spark, root))
+    return star.date_dimension(star.keyed_lines(_records(spark, root)))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -149,43 +147,37 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 def report_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Product sales mart with sales rank and category subtotal."""
-    s = _star(spark, root)
-    return marts.report_product_sales(s.mart_input, s.dimension(PRODUCT), by="product_bk")
+    return marts.report_product_sales(*_inputs(spark, root, [UNITS, AMOUNT], PRODUCT), by="product_bk")
 
 
 def report_customer_sales(spark: SparkSession, root: str) -> DataFrame:
     """Customer sales mart with spending rank and country subtotals."""
-    s = _star(spark, root)
-    return marts.report_customer_sales(s.mart_input, s.dimension(CUSTOMER), by="customer_bk")
+    return marts.report_customer_sales(*_inputs(spark, root, [AMOUNT], CUSTOMER), by="customer_bk")
 
 
 def report_time_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales mart with whole-year, previous-month and previous-year revenue."""
-    return marts.report_time_sales(_star(spark, root).mart_input)
+    return marts.report_time_sales(star.sales(_records(spark, root), ["date_key", AMOUNT]))
 
 
 def report_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Store sales mart with revenue rank and city and country subtotals."""
-    s = _star(spark, root)
-    return marts.report_store_sales(s.mart_input, s.dimension(STORE), by="store_bk")
+    return marts.report_store_sales(*_inputs(spark, root, [AMOUNT], STORE), by="store_bk")
 
 
 def report_supplier_sales(spark: SparkSession, root: str) -> DataFrame:
     """Supplier sales mart with revenue rank and country subtotal."""
-    s = _star(spark, root)
-    return marts.report_supplier_sales(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), by=SUPPLIER_BY)
+    return marts.report_supplier_sales(*_inputs(spark, root, [UNITS, AMOUNT], SUPPLIER, PRODUCT), by=SUPPLIER_BY)
 
 
 def report_product_quality(spark: SparkSession, root: str) -> DataFrame:
     """Product quality mart with best and worst rating ranks and the correlation."""
-    s = _star(spark, root)
-    return marts.report_product_quality(s.mart_input, s.dimension(PRODUCT), by="product_bk")
+    return marts.report_product_quality(*_inputs(spark, root, [UNITS], PRODUCT), by="product_bk")
 
 
 def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of product rating and units sold across products."""
-    s = _star(spark, root)
-    return marts.rating_sales_correlation(s.mart_input, s.dimension(PRODUCT), by="product_bk")
+    return marts.rating_sales_correlation(*_inputs(spark, root, [UNITS], PRODUCT), by="product_bk")
 
 
 # ------------------------------------------------------------ top-k reads
@@ -193,26 +185,22 @@ def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-selling products, without ranking the whole mart."""
-    s = _star(spark, root)
-    return marts.top_products(s.mart_input, s.dimension(PRODUCT), 10, by="product_bk")
+    return marts.top_products(*_inputs(spark, root, [UNITS, AMOUNT], PRODUCT), 10, by="product_bk")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers who spent most, without ranking the whole mart."""
-    s = _star(spark, root)
-    return marts.top_customers(s.mart_input, s.dimension(CUSTOMER), 10, by="customer_bk")
+    return marts.top_customers(*_inputs(spark, root, [AMOUNT], CUSTOMER), 10, by="customer_bk")
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
     """The five stores with most revenue, without ranking the whole mart."""
-    s = _star(spark, root)
-    return marts.top_stores(s.mart_input, s.dimension(STORE), 5, by="store_bk")
+    return marts.top_stores(*_inputs(spark, root, [AMOUNT], STORE), 5, by="store_bk")
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
     """The five suppliers with most revenue, without ranking the whole mart."""
-    s = _star(spark, root)
-    return marts.top_suppliers(s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), 5, by=SUPPLIER_BY)
+    return marts.top_suppliers(*_inputs(spark, root, [UNITS, AMOUNT], SUPPLIER, PRODUCT), 5, by=SUPPLIER_BY)
 
 
 def preview_time(spark: SparkSession, root: str) -> DataFrame:
@@ -229,25 +217,19 @@ def preview_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _product_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
-    return marts.report_product_sales(s.mart_input, s.dimension(PRODUCT), ranked=False, by="product_bk")
+    return marts.report_product_sales(*_inputs(spark, root, [UNITS, AMOUNT], PRODUCT), ranked=False, by="product_bk")
 
 
 def _customer_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
-    return marts.report_customer_sales(s.mart_input, s.dimension(CUSTOMER), ranked=False, by="customer_bk")
+    return marts.report_customer_sales(*_inputs(spark, root, [AMOUNT], CUSTOMER), ranked=False, by="customer_bk")
 
 
 def _store_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
-    return marts.report_store_sales(s.mart_input, s.dimension(STORE), ranked=False, by="store_bk")
+    return marts.report_store_sales(*_inputs(spark, root, [AMOUNT], STORE), ranked=False, by="store_bk")
 
 
 def _supplier_mart_unranked(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
-    return marts.report_supplier_sales(
-        s.mart_input, s.dimension(SUPPLIER), s.dimension(PRODUCT), ranked=False, by=SUPPLIER_BY
-    )
+    return marts.report_supplier_sales(*_inputs(spark, root, [UNITS, AMOUNT], SUPPLIER, PRODUCT), ranked=False, by=SUPPLIER_BY)
 
 
 def vw_product_category_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +317,7 @@ def record_validation(spark: SparkSession, root: str, out: str | None = None) ->
 
 def entity_versions(spark: SparkSession, root: str) -> DataFrame:
     """Source ids whose entity attributes changed between records."""
-    return checks.entity_versions(_star(spark, root).keyed)
+    return checks.entity_versions(_records(spark, root))
 
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -345,24 +327,23 @@ def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def hash_collision_check(spark: SparkSession, root: str) -> DataFrame:
     """Tuples per business key; repeated reads of a line add no tuple, so lines are not de-duplicated."""
-    return checks.hash_collision_check(_keyed_lines(spark, root))
+    return checks.hash_collision_check(star.keyed_lines(_records(spark, root)))
 
 
 def late_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per landing month, how many sales arrived long after they happened."""
-    lines = star.clean_records(star.number_lines(csv_records(_records(spark, root))))
-    typed = lines.select("source_file", strict_mdy_date("sale_date").alias("sale_date"))
-    return checks.late_sales(typed, read_table(spark, root, "landing_files"))
+    lines = star.typed_records(star.clean_records(landed_records(_records(spark, root), ["sale_date"])))
+    return checks.late_sales(lines, read_table(spark, root, "landing_files"))
 
 
 def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buying customers per customer country."""
-    return checks.approx_country_customers(checks.with_customer_key_only(typed_records(spark, root)))
+    return checks.approx_country_customers(star.sales(_records(spark, root), ["customer_bk", "customer_country"]))
 
 
 def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buying customers per sale month."""
-    return checks.approx_monthly_customers(checks.with_customer_key_only(typed_records(spark, root)))
+    return checks.approx_monthly_customers(star.sales(_records(spark, root), ["customer_bk", "sale_date"]))
 
 
 # -------------------------------------------------------------------- jobs
@@ -395,9 +376,9 @@ def row_count_audit(spark: SparkSession, root: str, warehouse: str | None = None
 def mart_publish(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the six marts with declared schemas and sort keys; rows per mart."""
     target = warehouse or scratch_folder(spark, "warehouse")
-    s = _star(spark, root)
-    frames = jobs.build_marts({**s.tables()})
-    return jobs.row_counts(jobs.publish_marts(frames, target))
+    tables = _star(spark, root).tables()
+    tables["fact_sales"] = materialize(tables["fact_sales"], "fact")  # six marts read it
+    return jobs.row_counts(jobs.publish_marts(jobs.build_marts(tables), target))
 
 
 def fact_partitioned_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -465,5 +446,4 @@ def vw_supplier_top5(spark: SparkSession, root: str) -> DataFrame:
 
 def vw_quality_rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
     """The rating-to-units correlation of the quality mart, as one row."""
-    s = _star(spark, root)
-    return marts.rating_sales_correlation(s.mart_input, s.dimension(PRODUCT), by="product_bk")
+    return marts.rating_sales_correlation(*_inputs(spark, root, [UNITS], PRODUCT), by="product_bk")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from starloom.functions import (
     lenient_int,
     money,
     money_average,
+    money_count,
+    money_sum,
     round_money,
     strict_mdy_date,
 )
@@ -119,11 +123,47 @@ def test_money_rounds_half_away_from_zero(spark):
 def test_money_average_is_exact(spark):
     # 10.00 + 10.01 + 10.00 = 30.01 over 3 = 10.00333 -> 10.00; 0.01 + 0.02 = 0.03 over 2 = 0.015 -> 0.02
     df = spark.createDataFrame([(1, 10.00), (1, 10.01), (1, 10.00), (2, 0.01), (2, 0.02), (3, -0.01), (3, -0.02)], "g int, a double")
-    agg = df.groupBy("g").agg(F.sum(money("a")).alias("s"), F.count(money("a")).alias("n"))
+    agg = df.groupBy("g").agg(money_sum("a").alias("s"), money_count("a").alias("n"))
     got = {r.g: float(r.avg) for r in agg.select("g", money_average("s", "n").alias("avg")).collect()}
     assert got == {1: 10.0, 2: 0.02, 3: -0.02}
 
 
+def test_money_keeps_every_digit_of_large_and_small_amounts(spark):
+    df = spark.createDataFrame(
+        [(1, 0.0049999999), (2, 1e33), (2, 0.005), (3, -0.005), (4, -0.0049999999), (5, 1e33), (5, 0.01), (5, -1e33), (6, float("nan")), (7, -7.5), (7, 0.25)],
+        "g int, a double",
+    )
+    totals = df.groupBy("g").agg(money_sum("a").alias("s"), money_count("a").alias("n"))
+    got = {r.g: (r.total, r.average) for r in totals.select("g", round_money("s").alias("total"), money_average("s", "n").alias("average")).collect()}
+    expected = {
+        1: ("0.00", "0.00"),
+        2: ("1000000000000000000000000000000000.01", "500000000000000000000000000000000.00"),
+        3: ("-0.01", "-0.01"),
+        4: ("0.00", "0.00"),
+        5: ("0.01", "0.00"),
+        7: ("-7.25", "-3.63"),
+    }
+    assert got == {6: (None, None)} | {g: tuple(map(Decimal, both)) for g, both in expected.items()}
+
+
+def test_money_averages_equal_exact_fractions(spark):
+    groups = [(g, ((g * 7919 + i * 104729) % 200001 - 100000) / 1000) for g in range(60) for i in range(g % 7 + 1)]
+    totals = spark.createDataFrame(groups, "g int, a double").groupBy("g").agg(money_sum("a").alias("s"), money_count("a").alias("n"))
+    got = {r[0]: (r[1], r[2]) for r in totals.select("g", round_money("s"), money_average("s", "n")).collect()}
+
+    def cents(x):
+        return Decimal(int(abs(x) * 100 + Fraction(1, 2)) * (1 if x >= 0 else -1)) / 100
+
+    for g in range(60):
+        amounts = [Fraction(str(a)) for h, a in groups if h == g]
+        assert got[g] == (cents(sum(amounts)), cents(sum(amounts) / len(amounts)))
+
+
+def test_an_amount_beyond_all_digits_raises(spark):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        spark.createDataFrame([(1e40,)], "a double").agg(round_money(money_sum("a"))).collect()
+
+
 def test_safe_corr_constant_and_single_row(spark):
     const = spark.createDataFrame([(1.0, 3.0), (2.0, 3.0)], "x double, y double")
     single = spark.createDataFrame([(1.0, 3.0)], "x double, y double")
