@@ -12,6 +12,9 @@ raises Spark's overflow error.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +74,11 @@ def round_money(value: Column | str) -> Column:
     return (whole + cents).cast(CENTS_TYPE)
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)` that holds `value` once, however often `then` uses it; nested uses would multiply."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _divide_whole(a: Column, b: Column) -> Column:
     """a / b rounded down, for whole a >= 0 and b > 0.
 
@@ -78,9 +86,14 @@ def _divide_whole(a: Column, b: Column) -> Column:
     Each division is of an exact multiple, so none rounds.
     """
     half = F.lit(10**18)
-    exact = lambda x, y: ((x - x % y) / y).cast(WHOLE_TYPE)
-    high = exact(a, half)
-    return exact(high, b) * half + exact((high % b) * half + a % half, b)
+
+    def exact(x: Column, y: Column) -> Column:
+        return ((x - x % y) / y).cast(WHOLE_TYPE)
+
+    return _with(
+        exact(a, half),
+        lambda high: exact(high, b) * half + _with((high % b) * half + a % half, lambda low: exact(low, b)),
+    )
 
 
 def money_average(total: Column | str, count: Column | str) -> Column:
@@ -96,11 +109,8 @@ def money_average(total: Column | str, count: Column | str) -> Column:
     twice_cents = F.when(positive, whole * F.lit(200) + F.floor(rest * F.lit(200))).otherwise(
         -whole * F.lit(200) - F.ceil(rest * F.lit(200))
     )
-    cents = _divide_whole((twice_cents + n).cast(WHOLE_TYPE), (n * F.lit(2)).cast(COUNT_TYPE))
-    # Written as whole money and a rest of cents: a quotient of all digits would not fit.
-    money_part = _divide_whole(cents, F.lit(100)).cast(WHOLE_TYPE)
-    average = (money_part + (cents % F.lit(100)).cast(T.DecimalType(4, 0)) * F.lit(0.01).cast(T.DecimalType(2, 2))).cast(CENTS_TYPE)
-    return F.when(positive, average).otherwise(-average)
+    cents = _with((twice_cents + n).cast(WHOLE_TYPE), lambda a: _divide_whole(a, (n * F.lit(2)).cast(COUNT_TYPE)))
+    return (F.when(positive, F.lit(1)).otherwise(F.lit(-1)) * cents * F.lit(Decimal("0.01"))).cast(CENTS_TYPE)
 
 
 def to_double(value: Column | str) -> Column:
