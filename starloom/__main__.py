@@ -1,6 +1,7 @@
 """Command line: run the two jobs or any query.
 
     python -m starloom star-build --landed /data/landed --warehouse /data/warehouse
+    python -m starloom star-build --csv /data/exports --warehouse /data/warehouse
     python -m starloom marts-build --warehouse /data/warehouse
     python -m starloom query top_products --landed /data/landed [--out /data/out/top_products]
 
@@ -31,8 +32,10 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starloom")
     sub = parser.add_subparsers(dest="command", required=True)
-    star = sub.add_parser("star-build", help="landed records -> raw table and star schema")
-    star.add_argument("--landed", required=True)
+    star = sub.add_parser("star-build", help="landed records or CSV exports -> raw table and star schema")
+    source = star.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landed", help="folder of landed tables")
+    source.add_argument("--csv", help="folder of CSV files, at any depth")
     star.add_argument("--warehouse", required=True)
     marts = sub.add_parser("marts-build", help="stored star -> six report marts")
     marts.add_argument("--warehouse", required=True)
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     from starloom.plans import jobs
     from starloom.sources.tables import read_table
 
-    if args.command == "star-build":
+    if args.command == "star-build" and args.csv:
+        jobs.row_counts(jobs.csv_star_build(spark, args.csv, args.warehouse)).show(truncate=False)
+    elif args.command == "star-build":
         stored = jobs.star_build(
             read_table(spark, args.landed, "sale_records"), read_table(spark, args.landed, "landing_files"), args.warehouse
         )
