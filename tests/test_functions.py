@@ -12,6 +12,7 @@ from starloom.functions import (
     business_key,
     clean_text,
     date_key,
+    double_text,
     full_name,
     lenient_double,
     lenient_int,
@@ -114,6 +115,26 @@ def test_full_name(spark):
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ada Ng", "Bo", ""]
 
 
+def test_doubles_are_written_in_their_shortest_form(spark):
+    texts = ["8.41E21", "-8.41E21", "2.0E-3", "0.001", "1.0E7", "9999999.0", "0.1", "1.2345678901234567E-5", "0.30000000000000004",
+             "1234567.8901234567", "2.0E23", "1.0E-10", "0.0", "-12.5", "1.7976931348623157E308", "NaN", "-Infinity"]
+    got = one_column(spark, [float(t) for t in texts], double_text, "double")
+    # Python also writes the shortest digits, in another notation.
+    assert [repr(float(t)) for t in got] == [repr(float(t)) for t in texts]
+    assert got[:2] + got[3:7] == ["8.41E21", "-8.41E21", "0.001", "1.0E7", "9999999.0", "0.1"]
+
+
+def test_shortest_doubles_have_as_few_digits_as_python_finds(spark):
+    values = [k * 10.0**e for k in (1, 2.2, 8.41, 1.23456789, 5.555555555555555, 7.1) for e in range(-12, 26)]
+
+    def digits(text):
+        return len(text.upper().split("E")[0].replace(".", "").replace("-", "").strip("0"))
+
+    got = one_column(spark, values, double_text, "double")
+    assert [float(t) for t in got] == values
+    assert [digits(t) for t in got] == [digits(repr(v)) for v in values]
+
+
 def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1.005,), (-1.005,), (2.675,), (0.125,)], "a double")
     got = [float(r[0]) for r in df.select(round_money(money("a"))).collect()]
