@@ -75,35 +75,39 @@ def plan_copies(
     and adds no words; a source without words has the target 0. Equal rows
     count as separate documents. The result is the same on every run.
     """
-    level = F.when(F.col("size") > 0, F.floor(F.log2("size") * _CLASSES_PER_DOUBLING)).otherwise(-1)
-    sized = documents.select(F.struct(*keep).alias("document"), F.col("source"), word_count().alias("size"))
+    # Columns that are never null spare the joins a filter, which would count all words again.
+    level = F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING).cast("int"), F.lit(-1))
+    sized = documents.select(
+        F.struct(*keep).alias("document"), F.col("source").isNotNull().alias("named"), F.coalesce("source", F.lit("")).alias("name"), word_count().alias("size")
+    )
+    buckets = max(_LEAST_BUCKETS, math.ceil(documents.count() / _ROWS_PER_BUCKET))
+    # Without nulls, numbering and joining the groups need the same partitioning, so whole documents are shuffled once.
+    source, group = ["named", "name"], ["named", "name", "level", "bucket"]
+    bucket = F.coalesce(F.pmod(F.xxhash64("document"), F.lit(buckets)).cast("int"), F.lit(0))
+    grouped = sized.select("*", level.alias("level"), bucket.alias("bucket"))
+    counts = materialize(grouped.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size")), "mix-groups")
+
     # Sources are few by nature: each has a weight in the mix.
-    sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
-    sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
+    sources = counts.groupBy(*source).agg(F.sum("size").alias("size")).collect()
+    sources.sort(key=lambda r: (not r["named"], r["name"]))
     sizes = [r["size"] for r in sources]
     turn = [float(weights[i % len(weights)]) for i in range(len(sources))]
     targets = share_out(sizes, turn, share * sum(sizes), most)
-    buckets = max(_LEAST_BUCKETS, math.ceil(sum(r["rows"] for r in sources) / _ROWS_PER_BUCKET))
     rates = documents.sparkSession.createDataFrame(
-        [(r["source"], s, t, t / s if s else 0.0) for r, s, t in zip(sources, sizes, targets, strict=True)],
-        "mix_source string, source_size long, target double, rate double",
+        [(r["named"], r["name"], s, t, t / s if s else 0.0) for r, s, t in zip(sources, sizes, targets, strict=True)],
+        "named boolean, name string, source_size long, target double, rate double",
     )
 
-    group = ["source", "level", "bucket"]
-    grouped = sized.select(
-        "*", level.cast("int").alias("level"), F.pmod(F.xxhash64("document"), F.lit(buckets)).cast("int").alias("bucket")
-    )
-    counts = materialize(grouped.groupBy(*group).agg(F.count(F.lit(1)).alias("rows")), "mix-groups")
-    earlier = Window.partitionBy("source").orderBy("level", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*[F.col(c).alias(f"of_{c}") for c in group], F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    earlier = Window.partitionBy(*source).orderBy("level", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*group, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
 
     in_group = Window.partitionBy(*group).orderBy("size", "document")
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    offset = F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     passed = lambda rank: F.floor(offset + rank * F.col("rate"))
     return (
         grouped.withColumn("place", F.row_number().over(in_group))
-        .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("level") == F.col("of_level")) & (F.col("bucket") == F.col("of_bucket")))
-        .join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("mix_source")))
+        .join(starts, group)
+        .join(F.broadcast(rates), source)
         .withColumn("rank", F.col("start") + F.col("place"))
         # Rounding of the running sum must not add a copy beyond the expected number rounded up.
         .withColumn("copies", F.least(passed(F.col("rank")) - passed(F.col("rank") - 1), F.ceil("rate")).cast("long"))

@@ -16,6 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ LEAST_ERRORS, LEAST_LOG_ODDS = 2.5, 2.0
 BEGINNINGS = range(5, 10)
 # The strongest words that the model keeps.
 LEXICON_SIZE = 20_000
+# Distinct words whose scores a task remembers; older ones are looked up again.
+REMEMBERED = 300_000
 
 _FOLD = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in range(256))
 
@@ -76,6 +79,22 @@ def best_passages(hits: Sequence[tuple[int, float]], other: float) -> list[tuple
     return [(first, last, end - start) for first, last, start, end in found]
 
 
+class WordScores(dict):
+    """Word -> the best score of it and its beginnings (0 without any), looked up on first use."""
+
+    def __init__(self, lexicon: Mapping[bytes, float]):
+        self.lexicon = lexicon
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = score = max(self.lexicon.get(token, 0.0) for token in tokens_of(word))
+        return score
+
+    def __reduce__(self):
+        return WordScores, (self.lexicon,)  # tasks start without the words seen elsewhere
+
+
 @dataclass
 class ToxicityModel:
     lexicon: Mapping[bytes, float]
@@ -86,15 +105,12 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def __post_init__(self):
-        # Most words are ruled out by their first bytes.
-        self.heads = frozenset(token[: BEGINNINGS[0]] for token in self.lexicon)
+        self.scores = WordScores(self.lexicon)
 
     def hits(self, words: Sequence[bytes]) -> list[tuple[int, float]]:
         """Place and score of the telling words."""
-        head, heads, lexicon = BEGINNINGS[0], self.heads, self.lexicon
-        likely = [(i, word) for i, word in enumerate(words) if word[:head] in heads]
-        scored = ((i, max(lexicon.get(token, 0.0) for token in tokens_of(word))) for i, word in likely)
-        return [(i, score) for i, score in scored if score]
+        scores = list(map(self.scores.__getitem__, words))
+        return list(compress(enumerate(scores), scores))
 
     def passages(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Evidence of a text and its significant passages."""
