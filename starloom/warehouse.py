@@ -11,8 +11,9 @@ one inside the session's checkpoint folder when none is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.plans import checks, jobs, marts, star, views
+from starloom.plans import checks, history, jobs, marts, star, views
 from starloom.schema import (
     CUSTOMER,
     DATE_FIELDS,
@@ -26,7 +27,7 @@ from starloom.schema import (
 )
 from starloom.session import materialize
 from starloom.sources import csv
-from starloom.sources.landing import conform_to_headers, csv_files, landed_records
+from starloom.sources.landing import conform_to_headers, csv_files, csv_records, landed_records
 from starloom.sources.store import publish, scratch_folder
 from starloom.sources.tables import read_table
 
@@ -421,6 +422,36 @@ def resume_star_load(spark: SparkSession, root: str, folder: str | None = None)
     )
 
 
+def incremental_warehouse_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Daily refresh: the files of earlier loads, then all newer ones, extend one star; marts follow from the whole star.
+
+    Returns revenue and number of sales per mart row.
+    """
+    from starloom.plans import incremental
+
+    target = folder or scratch_folder(spark, "incremental")
+    records = _records(spark, root)
+    files = csv_records(records).select(F.col("source_file").alias("file_path")).distinct()
+    earlier = incremental.loaded_files(read_table(spark, root, "load_runs"))
+    incremental.extend_star(records, files.join(earlier, "file_path", "left_semi"), target)
+    stored = incremental.refresh_warehouse(records, files, target)
+    return incremental.mart_revenues(stored, incremental.IncrementalStar(spark, target).tables())
+
+
+# -------------------------------------------------------- history and cohorts
+
+
+def dimension_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Which attributes a customer, seller or product had from when to when, stored as a table."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    return publish(history.dimension_history(_records(spark, root)), target, "dimension_history")
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again later, and for how much."""
+    return history.customer_retention(_records(spark, root))
+
+
 # Analyst views named after their top-k reports.
 
 

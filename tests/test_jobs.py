@@ -10,6 +10,8 @@ from starloom.plans import jobs
 from starloom.sources.store import current_version, publish, read_current
 from starloom.sources.tables import read_table
 
+from golden import golden_records
+
 
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
@@ -151,3 +153,21 @@ def test_a_stopped_resume_load_is_repeated_in_full(spark, data_dir, scratch, mon
     raw = star.committed("raw_landing", star.run_log())
     assert raw.count() == raw.select("raw_sale_key").distinct().count() == loaded
     assert succeeded_star_runs(star.run_log()).count() == 1
+
+
+def test_refreshed_marts_equal_those_of_a_single_load(spark, tmp_path):
+    from starloom.plans.incremental import IncrementalStar, mart_revenues, refresh_warehouse
+
+    # The first file holds one undated sale, so its load adds no date.
+    records = golden_records(spark).withColumn("source_file", F.when(F.col("source_line") == 5, "a.csv").otherwise("b.csv"))
+    files = records.select(F.col("source_file").alias("file_path")).distinct()
+
+    def revenues(folder, *loads):
+        for load in loads:
+            marts = refresh_warehouse(records, load, folder)
+        star = IncrementalStar(spark, folder).tables()
+        assert star["fact_sales"].count() == 6 and star["dim_date"].count() == 4
+        return sorted(mart_revenues(marts, star).collect(), key=str)
+
+    single = revenues(str(tmp_path / "single"), files)
+    assert revenues(str(tmp_path / "split"), files.where("file_path = 'a.csv'"), files, files) == single
