@@ -29,6 +29,8 @@ from starloom.session import materialize
 
 # Labelled documents of each class that training sees.
 TRAINING_ROWS = 10_000
+# Hashes that near copies have in common; texts that share a third of their runs of words do so once in 81 times.
+SMALLEST_HASHES = 4
 # The prior weighs as much as this share of the training documents.
 PRIOR_SHARE = 0.1
 # A word counts as a sign of toxicity from so many standard errors, and from so high a log-odds, on.
@@ -139,10 +141,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _one_of_each(documents: DataFrame) -> DataFrame:
-    """Drop copies and most near copies, which would make the words of one text look telling."""
-    hashes = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))
-    marked = documents.withColumn("least", F.array_min(hashes)).withColumn("most", F.array_max(hashes))
-    return marked.groupBy("least", "most").agg(F.min_by(F.struct("text", "toxic"), F.xxhash64("text")).alias("d")).select("d.*")
+    """Drop copies and most near copies of the same label, which would make the words of one text look telling.
+
+    Texts count as near copies if the smallest hashes of their runs of three
+    words are all the same. Other texts stay, whatever words they share.
+    """
+    split = documents.withColumn("words", F.array_remove(F.split(F.lower("text"), r"\s+"), ""))
+    runs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    marked = split.select("text", "toxic", F.slice(F.sort_array(F.array_distinct(runs)), 1, SMALLEST_HASHES).alias("smallest"))
+    return marked.groupBy("toxic", "smallest").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("text", "toxic")
 
 
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> ToxicityModel:

@@ -136,6 +136,19 @@ def test_toxicity_learns_telling_words(spark):
     assert toxicity.fit_toxicity(table.limit(0)).lexicon == {}
 
 
+def test_only_copies_of_the_same_label_collapse(spark):
+    # Made-up texts of the same words, in another order each.
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(40)]
+    texts = [" ".join(rng.sample(common, 40)) for _ in range(200)]
+    rows = [(t, i % 2) for i, t in enumerate(texts)]
+    copies = [(f" {t.upper()}\n", toxic) for t, toxic in rows[:50]]
+    both_labels = [(texts[0], 1), ("", 0), ("one", 0), ("one two", 0)]
+    table = spark.createDataFrame([*rows, *copies, *both_labels], "text string, toxic int")
+    kept = [(" ".join(r.text.lower().split()), r.toxic) for r in toxicity._one_of_each(table).collect()]
+    assert sorted(kept) == sorted([*rows, *both_labels])
+
+
 def test_texts_are_cut_at_bytes_not_rows():
     from starloom.llm.near_duplicates import in_slices
 
