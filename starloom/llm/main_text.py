@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame
 # Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("script style noscript template svg math head title select button textarea iframe object canvas audio video datalist".split())
 # Elements without content; wbr and img leave the text around them in one block.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+# Elements that may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+# Elements of other languages, in which a tag can close itself.
+FOREIGN = frozenset(("svg", "math"))
 # Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -108,6 +112,8 @@ class BlockReader(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in BLOCKS:
             self.end_block()
             ended = CLOSES.get(tag, frozenset())
@@ -127,6 +133,8 @@ class BlockReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(e.tag in FOREIGN for e in self.open):
+            self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -139,6 +147,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self.close_to(len(self.open) - 1)
         if not self.open[-1].unseen:
             self.parts.append(data)
             if self.links:

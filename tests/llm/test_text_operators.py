@@ -103,6 +103,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: ("A & B\nOne two three.\nYes.", 25), 2: ("", 0), 3: ("", 0)}
 
 
+def test_what_ends_without_an_end_tag_hides_no_text():
+    text = "One two three four five six."
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><div>Turn scripts on, please, to read all this.</div></noscript>"
+    for rest in (f"<body><p>{text}", f"<p>{text}", f"\n{text}", f"</head><body><p>{text}"):
+        assert main_text.main_text(head + rest) == text
+    for drawing in ("<svg/>", "<svg><path/><svg/><title/></svg>", "<math/>"):
+        assert main_text.main_text(f"<body><article><div>{drawing}{text}</div></article>") == text
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
