@@ -35,6 +35,7 @@ BLOCKS = frozenset(
 # Start tags that end an open element of one of these kinds, as its end tag may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 CONTENT_TAGS = frozenset("article main".split())
 # Words in the class, id or role of an element.
@@ -44,10 +45,13 @@ BOILERPLATE_WORDS = frozenset(
     "popup promo promoted promotion recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+COMMENT_WORDS = frozenset(("comment", "comments"))
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 # Evidence for content (above 0) or against it, as log-odds.
 IN_CONTENT, IN_BOILERPLATE, CONTENT_IN_BOILERPLATE = 5.0, -8.0, -2.0
+# Inside content, where an id may be a title as well as a sign of boilerplate: the text and its neighbours decide.
+IN_DOUBT = 0.5
 START, EACH_WORD, MOST_WORDS, ALL_LINKS, SENTENCE, HEADING, LEGAL = -0.2, 0.08, 25, -4.0, 0.5, 1.0, -2.0
 LEGAL_LINE = re.compile(r"©|\bcopyright\b|all rights reserved|privacy policy|terms of (use|service)", re.IGNORECASE)
 SHORT_LINE = 200
@@ -66,6 +70,7 @@ class _Open(NamedTuple):
     number: int
     place: float  # evidence from this element and those around it
     unseen: bool
+    title: str = ""  # the id, if it alone speaks against an element inside content
 
 
 def place_evidence(tag: str, attributes: Sequence[tuple[str, str | None]], around: float) -> float:
@@ -75,16 +80,29 @@ def place_evidence(tag: str, attributes: Sequence[tuple[str, str | None]], aroun
         return IN_BOILERPLATE
     if tag in ("html", "body"):
         return around
-    names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
+    # The id of a heading is its own text, made a target for links.
+    names = " ".join(values.get(k) or "" for k in (("class", "role") if tag in HEADINGS else ("class", "id", "role")))
     words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())) if names else frozenset()
     against, speaks_for = words & BOILERPLATE_WORDS, words & CONTENT_WORDS
-    if tag in BOILERPLATE_TAGS or tag == "header" and around <= 0 or against and not speaks_for or "comment" in against or "comments" in against:
+    if tag in BOILERPLATE_TAGS or tag == "header" and around <= 0 or against and not speaks_for or against & COMMENT_WORDS:
+        if len(against) == 1 and not against & COMMENT_WORDS and only_id_against(tag, attributes, around):
+            return IN_DOUBT
         return IN_BOILERPLATE
     if tag in CONTENT_TAGS or speaks_for and not against:
         return max(around, CONTENT_IN_BOILERPLATE) if around < 0 else IN_CONTENT
     return around
 
 
+def only_id_against(tag: str, attributes: Sequence[tuple[str, str | None]], around: float) -> bool:
+    """Whether an element inside content would count as content but for its id."""
+    others = [a for a in attributes if a[0] != "id"]
+    return around > 0 and len(others) < len(attributes) and place_evidence(tag, others, around) > 0
+
+
+def letters_of(text: str) -> str:
+    return "".join(c for c in text.lower() if c.isalpha())
+
+
 class BlockReader(HTMLParser):
     """Reads a page, however broken, into blocks of text in page order."""
 
@@ -100,6 +118,8 @@ class BlockReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in BLOCKS), 0)
+            if self.open[inner].tag in HEADINGS:
+                self.trust_titles(letters_of(text))
             words = text.count(" ") + 1
             evidence = self.open[inner].place + START + EACH_WORD * min(words, MOST_WORDS) + ALL_LINKS * min(1.0, self.linked / len(text))
             evidence += SENTENCE * text.endswith((".", "!", "?", ":", "…", "。")) + HEADING * (self.open[inner].tag in ("h1", "h2", "h3"))
@@ -107,6 +127,12 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, self.open[max(0, inner - 1)].number, evidence))
         self.parts, self.linked = [], 0
 
+    def trust_titles(self, heading: str) -> None:
+        """An id that repeats the heading of its element is a title and no sign of boilerplate."""
+        for i, element in enumerate(self.open):
+            if element.title and element.title == heading:
+                self.open[i:] = [e._replace(place=max(e.place, IN_DOUBT)) for e in self.open[i:]]
+
     def close_to(self, depth: int) -> None:
         self.links -= sum(e.tag == "a" for e in self.open[depth:])
         del self.open[depth:]
@@ -128,7 +154,10 @@ class BlockReader(HTMLParser):
         if tag not in VOID:
             self.elements += 1
             around = self.open[-1]
-            self.open.append(_Open(tag, self.elements, place_evidence(tag, attrs, around.place), around.unseen or tag in UNSEEN))
+            place, title = place_evidence(tag, attrs, around.place), ""
+            if place == IN_BOILERPLATE and only_id_against(tag, attrs, around.place):
+                title = letters_of(dict(attrs)["id"] or "")
+            self.open.append(_Open(tag, self.elements, place, around.unseen or tag in UNSEEN, "" if title in COMMENT_WORDS else title))
             self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -112,6 +112,18 @@ def test_what_ends_without_an_end_tag_hides_no_text():
         assert main_text.main_text(f"<body><article><div>{drawing}{text}</div></article>") == text
 
 
+def test_titles_as_ids_do_not_make_boilerplate():
+    text = "One two three."
+    sections = [("related-work", "Related work"), ("discussion", "Discussion"), ("social-impact", "Social impact"), ("search-and-navigation", "Search and Navigation")]
+    page = "".join(f'<section id="{i}"><header><h2 id="{i}">{t}</h2></header><p>{text}<p>{text}</section>' for i, t in sections)
+    links = '<div id="related"><h2>Related</h2><ul><li><a href=/a>Another page</a><li><a href=/b>One more page</a></ul></div>'
+    comments = '<div id="comments"><h2>Comments</h2><p>I disagree with all of this, says a reader.</p></div>'
+    found = main_text.main_text(f'<body><article><h2 id="footer">Footer</h2><p>{text}</p>{page}{links}{comments}</article>').split("\n")
+    expected = ["Footer", text, *(x for _, t in sections for x in (t, text, text))]
+    assert found[: len(expected)] == expected
+    assert not {"Another page", "One more page", "Comments", "I disagree with all of this, says a reader."} & set(found)
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
