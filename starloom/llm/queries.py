@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import language, licenses, mixing, packing, token_counts, toxicity
+from starloom.llm.chat_format import format_conversations, read_conversations
 from starloom.llm.main_text import extract_main_text
+from starloom.llm.manifest import merkle_manifest
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.nearest_vectors import nearest_vectors
+from starloom.llm.periodic_runs import collapse_runs
 from starloom.llm.similar_vectors import group_similar_vectors
 from starloom.sources.tables import read_table
 
@@ -98,3 +101,40 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return extract_main_text(read_table(spark, root, "pages"))
+
+
+def verify_manifest(documents: DataFrame) -> DataFrame:
+    """Whether each document arrived, with text `received_text`, as the root of the dataset promises."""
+    proved = merkle_manifest(documents, received={"text": "received_text"})
+    siblings = F.sha2(F.translate("proof", "./", ""), 256)
+    return proved.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"), "folded_root", "verified")
+
+
+def format_chat(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as its formatted text gives it back, and of what a model learns from it."""
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read_conversations(format_conversations(conversations)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per document, its runs of four or more repeats: their number, the longest one, and digests of all and of the collapsed text."""
+    longest = F.sort_array(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(documents).withColumn("longest", F.get(longest, F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.shortness")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.shortness") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
