@@ -62,8 +62,7 @@ def csv_star_build(
     spark: SparkSession, folder: str, warehouse: str, loaded_at: Column | None = None
 ) -> dict[str, DataFrame]:
     """`star_build` from the CSV files of a folder, at any depth."""
-    # A multi-line file is parsed from its start by one task; numbering reads the records twice.
-    return _build_star(materialize(read_landing_csv(spark, folder), "csv-records"), warehouse, loaded_at)
+    return _build_star(read_landing_csv(spark, folder), warehouse, loaded_at)
 
 
 def _build_star(sale_records: DataFrame, warehouse: str, loaded_at: Column | None) -> dict[str, DataFrame]:
