@@ -33,15 +33,17 @@ _POSITION_BITS = 33
 def bucket_offsets(counts: DataFrame, bucket_cols: Sequence[str]) -> DataFrame:
     """Per bucket, the total `_rows` of all earlier buckets (`_offset`).
 
-    A running sum over the count table, which has one row per bucket and is
-    far smaller than the rows being numbered.
+    A running sum over the count table, which has one row per bucket. With
+    several bucket columns it runs within each value of the first ones, and
+    over their totals, so that no task needs the counts of all buckets.
     """
-    order = [F.col(c).asc_nulls_first() for c in bucket_cols]
-    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        *bucket_cols,
-        (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"),
-    )
+    *outer, last = bucket_cols
+    running = Window.partitionBy(*outer).orderBy(F.col(last).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = counts.select(*bucket_cols, (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"))
+    if not outer:
+        return within
+    before = bucket_offsets(counts.groupBy(*outer).agg(F.sum("_rows").alias("_rows")), outer).withColumnRenamed("_offset", "_before")
+    return within.join(before, on=outer).select(*bucket_cols, (F.col("_offset") + F.col("_before")).alias("_offset"))
 
 
 def number_in_buckets(

@@ -1,10 +1,10 @@
 """The two batch jobs and the publishing steps around them.
 
 * `star_build`: landed records -> raw_landing, five entity dimensions,
-  dim_date and fact_sales, published together as one new version. The fact is
-  written last; until it is committed, readers keep the earlier star.
+  dim_date and fact_sales. They become current together.
 * `marts_build`: the stored star -> six marts, each cast to its declared
-  schema, stored sorted by its sort key.
+  schema, stored sorted by its sort key. They become current together too, so
+  a stopped build leaves the earlier ones as they were.
 
 Each stage reads back what the previous stage stored instead of keeping a
 long lineage: the raw table is typed from its stored copy, and the fact is
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import marts
 from starloom.plans.star import (
+    SALE_COLUMNS,
     build_dimension,
     date_dimension,
     fact_sales,
@@ -32,7 +33,7 @@ from starloom.session import materialize
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
 from starloom.sources.csv import NoCsvFilesError, read_landing_csv
 from starloom.sources.landing import csv_files
-from starloom.sources.store import new_version, publish, read_set
+from starloom.sources.store import commit_set, new_set_version, publish, read_set
 
 
 def require_csv_files(landing_files: DataFrame) -> None:
@@ -66,18 +67,20 @@ def csv_star_build(
 
 
 def _build_star(sale_records: DataFrame, warehouse: str, loaded_at: Column | None) -> dict[str, DataFrame]:
-    version = new_version()
+    version = new_set_version()
     raw = publish(raw_landing(sale_records), warehouse, "raw_landing", version=version)
-    # Typed and keyed once; the five dimensions, the dates and the fact read this copy.
-    keyed = materialize(with_business_keys(typed_records(raw)), "keyed-records")
+    # Each dimension reads its own columns of the raw table; dates and the fact share a narrow copy without them.
+    keyed = with_business_keys(typed_records(raw))
+    narrow = materialize(keyed.select(*SALE_COLUMNS), "keyed-sales")
     stored: dict[str, DataFrame] = {"raw_landing": raw}
     # The six dimensions are independent Spark jobs over the same stored
     # records; submitting them together lets the scheduler overlap them.
     builds = {d.table: (lambda d=d: build_dimension(keyed, d)) for d in DIMENSIONS}
-    builds["dim_date"] = lambda: date_dimension(keyed)
+    builds["dim_date"] = lambda: date_dimension(narrow)
     stored.update(_publish_concurrently(builds, warehouse, version=version))
     dims = {d.entity: stored[d.table] for d in DIMENSIONS}
-    stored["fact_sales"] = publish(fact_sales(keyed, dims, loaded_at), warehouse, "fact_sales", version=version)
+    stored["fact_sales"] = publish(fact_sales(narrow, dims, loaded_at), warehouse, "fact_sales", version=version)
+    commit_set(raw.sparkSession, warehouse, list(stored), version)
     return stored
 
 
@@ -99,7 +102,7 @@ def _publish_concurrently(
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The tables of the last star that was published whole."""
-    return read_set(spark, warehouse, STAR_TABLES, last="fact_sales")
+    return read_set(spark, warehouse, STAR_TABLES)
 
 
 class _LazyMarts(dict):
@@ -117,25 +120,31 @@ class _LazyMarts(dict):
         return self._builders.keys()
 
 
-def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts over star tables; each is built (and ranked) when first used."""
-    fact = star["fact_sales"]
+def build_marts(star: dict[str, DataFrame], sums: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The six marts over star tables; each is built (and ranked) when first used.
+
+    With `sums`, stored sums of sales by the keys of each mart stand in for the fact.
+    """
+    sales = lambda by: sums[f"sums_by_{by}"] if sums else star["fact_sales"]
     return _LazyMarts(
         {
-            "report_product_sales": lambda: marts.report_product_sales(fact, star["dim_product"]),
-            "report_customer_sales": lambda: marts.report_customer_sales(fact, star["dim_customer"]),
-            "report_time_sales": lambda: marts.report_time_sales(fact),
-            "report_store_sales": lambda: marts.report_store_sales(fact, star["dim_store"]),
-            "report_supplier_sales": lambda: marts.report_supplier_sales(fact, star["dim_supplier"], star["dim_product"]),
-            "report_product_quality": lambda: marts.report_product_quality(fact, star["dim_product"]),
+            "report_product_sales": lambda: marts.report_product_sales(sales("product"), star["dim_product"]),
+            "report_customer_sales": lambda: marts.report_customer_sales(sales("customer"), star["dim_customer"]),
+            "report_time_sales": lambda: marts.report_time_sales(sales("month")),
+            "report_store_sales": lambda: marts.report_store_sales(sales("store"), star["dim_store"]),
+            "report_supplier_sales": lambda: marts.report_supplier_sales(sales("supplier"), star["dim_supplier"], star["dim_product"]),
+            "report_product_quality": lambda: marts.report_product_quality(sales("product"), star["dim_product"]),
         }
     )
 
 
 def publish_marts(mart_frames: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
-    """Store each mart with its declared schema, sorted by its sort key, as a new version."""
+    """Store each mart with its declared schema, sorted by its sort key; readers see either all of the new ones or none."""
     builds = {name: (lambda name=name: marts.conform_mart(mart_frames[name], name)) for name in MART_TABLES}
-    return _publish_concurrently(builds, warehouse, MART_SORT_KEYS)
+    version = new_set_version()
+    stored = _publish_concurrently(builds, warehouse, MART_SORT_KEYS, version)
+    commit_set(next(iter(stored.values())).sparkSession, warehouse, MART_TABLES, version)
+    return stored
 
 
 def marts_build(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:

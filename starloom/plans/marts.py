@@ -1,8 +1,9 @@
 """Second job: the star schema -> six report marts.
 
-Each mart aggregates the fact by one dimension key first (Spark combines
-partial aggregates map-side, so a product in a tenth of all sales costs one
+Each mart adds up the sales of one dimension key first (Spark combines
+partial sums map-side, so a product in a tenth of all sales costs one
 row per partition), and only then joins the dimension attributes it needs.
+Instead of sales, a mart also takes sums that earlier loads stored.
 Money is summed exactly as decimals and rounded to cents half away from
 zero; subtotals add the rounded totals. Ranks are gap-free
 row numbers over a total order that ends on the surrogate key, computed in
@@ -16,14 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions import (
     add_money,
     full_name,
     money,
     money_average,
-    money_count,
-    money_sum,
     month_start_from_date_key,
     round_money,
     times,
@@ -55,6 +55,29 @@ def _attach(per_key: DataFrame, dim: DataFrame, by: str, key: str, cols: list[st
     return per_key.join(dim.select(by, *wanted), on=by, how="left").drop(by)
 
 
+def add_sales(sales: DataFrame, *keys: str) -> DataFrame:
+    """Exact revenue, units, sale rows and rows with an amount per `keys`, as far as the measures are there.
+
+    `sales` has a row for each sale, or is a union of what this function made
+    of parts of them: sums of sums equal the sums over all sales at once.
+    """
+    if "sale_rows" not in sales.columns:
+        measures = [F.lit(1).cast("long").alias("sale_rows")]
+        if "sale_quantity" in sales.columns:
+            measures.append(F.col("sale_quantity").cast("long").alias("units"))
+        if "sale_total_price" in sales.columns:
+            amount = money("sale_total_price")
+            measures += amount.alias("revenue"), amount.isNotNull().cast("long").alias("priced_rows")
+        sales = sales.select(*keys, *measures)
+    totals = {"sale_rows": F.sum("sale_rows"), "units": F.sum("units"), "revenue": add_money("revenue"), "priced_rows": F.sum("priced_rows")}
+    return sales.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items() if name in sales.columns])
+
+
+def by_month(sales: DataFrame) -> DataFrame:
+    """Sales with the first day of their month."""
+    return sales.withColumn("month_start", month_start_from_date_key("date_key"))
+
+
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
@@ -74,10 +97,21 @@ def _ranked(df: DataFrame, order: list[Column], rank_name: str, ranked: bool) ->
     return df.withColumn(rank_name, F.lit(None).cast("long"))
 
 
-def _top(df: DataFrame, order: list[Column], rank_name: str, k: int) -> DataFrame:
-    """The first k rows by `order` and their ranks 1..k, without sorting the whole frame."""
-    best = df.orderBy(*order).limit(k)
-    return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+def _top(df: DataFrame, key: str, order: list[Column], rank_name: str, k: int) -> DataFrame:
+    """The first k rows by `order` and their ranks 1..k, without sorting the whole frame.
+
+    Where `key` is still a business key, it becomes the surrogate key: the
+    number of business keys up to it, as `df` has one row for each.
+    """
+    best = df.orderBy(*order).limit(k).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    if df.schema[key].dataType != T.StringType():
+        return best
+    best = materialize(best, "top-rows")
+    names = [row[0] for row in best.select(key).collect()]
+    if not names:
+        return best
+    places = df.agg(*[F.count_if(F.col(key) <= F.lit(name)) for name in names]).first()
+    return best.withColumn(key, F.create_map(*[F.lit(x) for pair in zip(names, places) for x in pair])[F.col(key)])
 
 
 # ---------------------------------------------------------------- products
@@ -94,21 +128,16 @@ def product_measures(fact: DataFrame, dim_product: DataFrame, by: str = "product
     product, so their per-row average is the rating itself and their per-row
     sum is reviews times sale rows.
     """
-    per_key = fact.groupBy(by).agg(
-        F.sum("sale_quantity").alias("total_units_sold"),
-        money_sum("sale_total_price").alias("_revenue_exact"),
-        F.count(F.lit(1)).alias("order_count"),
-    )
     attrs = ["product_name", "product_category", "product_rating", "product_reviews"]
-    m = _attach(per_key, dim_product, by, "product_key", attrs).select(
+    m = _attach(add_sales(fact, by), dim_product, by, "product_key", attrs).select(
         "product_key",
         "product_name",
         "product_category",
-        "total_units_sold",
-        round_money("_revenue_exact").alias("_revenue"),
-        "order_count",
+        F.col("units").alias("total_units_sold"),
+        round_money("revenue").alias("_revenue"),
+        F.col("sale_rows").alias("order_count"),
         round_money(money("product_rating")).alias("_rating"),
-        (F.col("product_reviews").cast("long") * F.col("order_count")).alias("total_reviews"),
+        (F.col("product_reviews").cast("long") * F.col("sale_rows")).alias("total_reviews"),
     )
     return attach_subtotal(materialize(m, "product-totals"), ["product_category"], F.sum("_revenue"), "_category_revenue")
 
@@ -133,7 +162,7 @@ def report_product_sales(
 
 
 def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10, by: str = "product_key") -> DataFrame:
-    return _finish_product_sales(_top(product_measures(fact, dim_product, by), product_sales_order(), "sales_rank", k))
+    return _finish_product_sales(_top(product_measures(fact, dim_product, by), "product_key", product_sales_order(), "sales_rank", k))
 
 
 # --------------------------------------------------------------- customers
@@ -144,22 +173,17 @@ def customer_order() -> list[Column]:
 
 
 def customer_measures(fact: DataFrame, dim_customer: DataFrame, by: str = "customer_key") -> DataFrame:
-    per_key = fact.groupBy(by).agg(
-        money_sum("sale_total_price").alias("_spent_exact"),
-        F.count(F.lit(1)).alias("order_count"),
-        money_count("sale_total_price").alias("_priced"),
-    )
     named = dim_customer.withColumn(
         "customer_full_name", full_name("customer_first_name", "customer_last_name")
     )
-    m = _attach(per_key, named, by, "customer_key", ["customer_full_name", "customer_email", "customer_country"]).select(
+    m = _attach(add_sales(fact, by), named, by, "customer_key", ["customer_full_name", "customer_email", "customer_country"]).select(
         "customer_key",
         "customer_full_name",
         "customer_email",
         "customer_country",
-        round_money("_spent_exact").alias("_spent"),
-        "order_count",
-        money_average("_spent_exact", "_priced").alias("_avg"),
+        round_money("revenue").alias("_spent"),
+        F.col("sale_rows").alias("order_count"),
+        money_average("revenue", "priced_rows").alias("_avg"),
     )
     m = attach_subtotal(materialize(m, "customer-totals"), ["customer_country"], F.count(F.lit(1)), "country_customer_count")
     return attach_subtotal(m, ["customer_country"], F.sum("_spent"), "_country_spent")
@@ -185,7 +209,7 @@ def report_customer_sales(
 
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10, by: str = "customer_key") -> DataFrame:
-    return _finish_customer_sales(_top(customer_measures(fact, dim_customer, by), customer_order(), "spending_rank", k))
+    return _finish_customer_sales(_top(customer_measures(fact, dim_customer, by), "customer_key", customer_order(), "spending_rank", k))
 
 
 # ------------------------------------------------------------------ months
@@ -197,22 +221,14 @@ def report_time_sales(fact: DataFrame) -> DataFrame:
     The mart has one row per calendar month, so its windows (previous month,
     same month a year before, whole-year total) run over a small table.
     """
-    per_month = (
-        fact.select(month_start_from_date_key("date_key").alias("month_start"), "sale_total_price")
-        .groupBy("month_start")
-        .agg(
-            money_sum("sale_total_price").alias("_revenue_exact"),
-            F.count(F.lit(1)).alias("order_count"),
-            money_count("sale_total_price").alias("_priced"),
-        )
-    )
-    m = per_month.select(
+    months = fact if "month_start" in fact.columns else by_month(fact)
+    m = add_sales(months, "month_start").select(
         F.year("month_start").cast("long").alias("year_number"),
         F.month("month_start").cast("long").alias("month_number"),
         "month_start",
-        round_money("_revenue_exact").alias("_monthly"),
-        money_average("_revenue_exact", "_priced").alias("_avg"),
-        "order_count",
+        round_money("revenue").alias("_monthly"),
+        money_average("revenue", "priced_rows").alias("_avg"),
+        F.col("sale_rows").alias("order_count"),
     )
     in_order = Window.orderBy(F.col("month_start").asc_nulls_first())
     same_month = Window.partitionBy("month_number").orderBy(F.col("year_number").asc_nulls_first())
@@ -244,19 +260,14 @@ def store_order() -> list[Column]:
 
 
 def store_measures(fact: DataFrame, dim_store: DataFrame, by: str = "store_key") -> DataFrame:
-    per_key = fact.groupBy(by).agg(
-        money_sum("sale_total_price").alias("_revenue_exact"),
-        F.count(F.lit(1)).alias("order_count"),
-        money_count("sale_total_price").alias("_priced"),
-    )
-    m = _attach(per_key, dim_store, by, "store_key", ["store_name", "store_city", "store_country"]).select(
+    m = _attach(add_sales(fact, by), dim_store, by, "store_key", ["store_name", "store_city", "store_country"]).select(
         "store_key",
         "store_name",
         "store_city",
         "store_country",
-        round_money("_revenue_exact").alias("_revenue"),
-        "order_count",
-        money_average("_revenue_exact", "_priced").alias("_avg"),
+        round_money("revenue").alias("_revenue"),
+        F.col("sale_rows").alias("order_count"),
+        money_average("revenue", "priced_rows").alias("_avg"),
     )
     m = attach_subtotal(materialize(m, "store-totals"), ["store_city", "store_country"], F.sum("_revenue"), "_city_revenue")
     return attach_subtotal(m, ["store_country"], F.sum("_revenue"), "_country_revenue")
@@ -282,7 +293,7 @@ def report_store_sales(
 
 
 def top_stores(fact: DataFrame, dim_store: DataFrame, k: int = 5, by: str = "store_key") -> DataFrame:
-    return _finish_store_sales(_top(store_measures(fact, dim_store, by), store_order(), "revenue_rank", k))
+    return _finish_store_sales(_top(store_measures(fact, dim_store, by), "store_key", store_order(), "revenue_rank", k))
 
 
 # --------------------------------------------------------------- suppliers
@@ -301,19 +312,15 @@ def supplier_measures(
     the price lookup joins pairs rather than sales.
     """
     sup_by, prod_by = by
-    pairs = fact.groupBy(sup_by, prod_by).agg(
-        money_sum("sale_total_price").alias("_revenue_exact"),
-        F.sum("sale_quantity").alias("_units"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
+    pairs = add_sales(fact, sup_by, prod_by)
     prices = dim_product.select(prod_by, money("product_price").alias("_price"))
     priced = pairs.join(prices, on=prod_by, how="left")
     per_key = priced.groupBy(sup_by).agg(
-        add_money("_revenue_exact").alias("_revenue_exact"),
-        F.sum("_units").alias("total_units_sold"),
-        F.sum("_rows").alias("order_count"),
-        add_money(times("_price", "_rows")).alias("_price_total"),
-        F.sum(F.when(F.col("_price").isNotNull(), F.col("_rows"))).alias("_priced_rows"),
+        add_money("revenue").alias("_revenue_exact"),
+        F.sum("units").alias("total_units_sold"),
+        F.sum("sale_rows").alias("order_count"),
+        add_money(times("_price", "sale_rows")).alias("_price_total"),
+        F.sum(F.when(F.col("_price").isNotNull(), F.col("sale_rows"))).alias("_priced_rows"),
     )
     m = _attach(per_key, dim_supplier, sup_by, "supplier_key", ["supplier_name", "supplier_country"]).select(
         "supplier_key",
@@ -358,7 +365,7 @@ def top_suppliers(
     by: tuple[str, str] = ("supplier_key", "product_key"),
 ) -> DataFrame:
     m = supplier_measures(fact, dim_supplier, dim_product, by)
-    return _finish_supplier_sales(_top(m, supplier_order(), "revenue_rank", k))
+    return _finish_supplier_sales(_top(m, "supplier_key", supplier_order(), "revenue_rank", k))
 
 
 # ----------------------------------------------------------------- quality
@@ -373,18 +380,14 @@ def lowest_rating_order() -> list[Column]:
 
 
 def quality_measures(fact: DataFrame, dim_product: DataFrame, by: str = "product_key") -> DataFrame:
-    per_key = fact.groupBy(by).agg(
-        F.sum("sale_quantity").alias("total_units_sold"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
     attrs = ["product_name", "product_category", "product_rating", "product_reviews"]
-    return _attach(per_key, dim_product, by, "product_key", attrs).select(
+    return _attach(add_sales(fact, by), dim_product, by, "product_key", attrs).select(
         "product_key",
         "product_name",
         "product_category",
         to_double(round_money(money("product_rating"))).alias("avg_rating"),
-        (F.col("product_reviews").cast("long") * F.col("_rows")).alias("review_count"),
-        "total_units_sold",
+        (F.col("product_reviews").cast("long") * F.col("sale_rows")).alias("review_count"),
+        F.col("units").alias("total_units_sold"),
     )
 
 

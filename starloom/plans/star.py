@@ -175,6 +175,15 @@ def build_dimension(keyed: DataFrame, dim: Dimension) -> DataFrame:
     return numbered.select(dim.surrogate_key, *attrs, bk)
 
 
+def entities(keyed: DataFrame, dim: Dimension) -> DataFrame:
+    """As `build_dimension`, with the business key itself as surrogate key, for reads that number only a few rows."""
+    bk, attrs = dim.business_key, list(dim.attributes)
+    # Written once, as in `build_dimension`: Spark would merge both steps, and sort all sales instead of the few tuples.
+    tuples = materialize(keyed.select(bk, *attrs).distinct(), dim.table)
+    survivors = tuples.groupBy(bk).agg(F.min(F.struct(*attrs)).alias("_tuple"))
+    return survivors.select(F.col(bk).alias(dim.surrogate_key), "_tuple.*", bk)
+
+
 def date_dimension(typed: DataFrame) -> DataFrame:
     """One row per distinct non-NULL sale date with calendar attributes; gaps are not filled."""
     dates = typed.select("sale_date").where(F.col("sale_date").isNotNull()).distinct()
@@ -191,6 +200,19 @@ def date_dimension(typed: DataFrame) -> DataFrame:
     )
 
 
+# What the fact and the joined sales need of a record besides the attributes of its entities.
+SALE_COLUMNS = [
+    "raw_sale_key",
+    "source_row_id",
+    "sale_customer_id",
+    "sale_seller_id",
+    "sale_product_id",
+    "sale_date",
+    "sale_quantity",
+    "sale_total_price",
+    *[d.business_key for d in DIMENSIONS],
+]
+
 FACT_COLUMNS = [
     "fact_sale_key",
     "raw_sale_key",
@@ -219,17 +241,7 @@ def fact_sales(keyed: DataFrame, dims: dict[str, DataFrame], loaded_at: Column |
     broadcast, a large one is joined by sort-merge with adaptive skew handling.
     """
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-    fact = keyed.select(
-        "raw_sale_key",
-        "source_row_id",
-        "sale_customer_id",
-        "sale_seller_id",
-        "sale_product_id",
-        "sale_date",
-        "sale_quantity",
-        "sale_total_price",
-        *[d.business_key for d in DIMENSIONS],
-    )
+    fact = keyed.select(*SALE_COLUMNS)
     for d in DIMENSIONS:
         lookup = dims[d.entity].select(d.business_key, d.surrogate_key)
         fact = fact.join(lookup, on=d.business_key, how="left")
@@ -301,10 +313,9 @@ def star_join(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 class Star:
     """The star schema of one load, built lazily from the landed sale records.
 
-    The typed, keyed records (raw_sale_key, the 50 typed fields and the five
-    business keys) are the one shared intermediate: they are written once to
-    the checkpoint folder, and the dimensions and the fact read that copy
-    instead of re-reading and re-deduplicating the landed records.
+    The keyed sales (ids, date, measures and the five business keys, but no
+    attributes) are written once to the checkpoint folder for the fact and the
+    dates. Each dimension reads its own columns of the landed records.
     """
 
     def __init__(self, sale_records: DataFrame, loaded_at: Column | None = None):
@@ -317,14 +328,14 @@ class Star:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return materialize(with_business_keys(typed_records(self.raw)), "keyed-records")
+        return materialize(with_business_keys(typed_records(self.raw)).select(*SALE_COLUMNS), "keyed-sales")
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
         """The five dimensions, numbered and written by parallel driver threads."""
-        keyed = self.keyed
+        lines = keyed_lines(self._sale_records)
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            built = pool.map(lambda d: materialize(build_dimension(keyed, d), d.table), DIMENSIONS)
+            built = pool.map(lambda d: materialize(build_dimension(lines, d), d.table), DIMENSIONS)
             return {d.entity: df for d, df in zip(DIMENSIONS, built)}
 
     def dimension(self, dim: Dimension) -> DataFrame:

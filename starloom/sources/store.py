@@ -5,6 +5,9 @@ folder `<root>/<name>/v<time>-<id>/`. Spark's file committer writes
 `_SUCCESS` only when the whole job has committed, and readers take the
 newest version that has it. A failed or interrupted publish therefore leaves
 the previous version readable, and a reader never sees half a table.
+
+Tables that belong together are written under one set version. They become
+current together, when a small table that names them all is committed.
 Old versions are kept; pruning them is left to the operator's retention
 policy, since the library only removes what it wrote in the same run.
 
@@ -16,12 +19,14 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.session import checkpoint_dir
 
+SETS, SET_MARK = "published_sets", "-set"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,20 +44,37 @@ def new_version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def new_set_version() -> str:
+    """As `new_version`, for tables that are current only once `commit_set` has named them."""
+    return new_version() + SET_MARK
+
+
+def commit_set(spark: SparkSession, root: str, names: Sequence[str], version: str) -> None:
+    """Make this version of all named tables the current one, in a single step."""
+    rows = spark.createDataFrame([(name, version) for name in names], "table_name string, version string")
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{SETS}/{version}")
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Newest committed version folder of a table, or None."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
+    return next(_committed_versions(spark, root, name), None)
+
+
+def _committed_versions(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """Folders of the committed versions of a table, newest first."""
+    root = root.rstrip("/")
+    fs, base = _fs(spark, f"{root}/{name}")
     if not fs.exists(base):
-        return None
+        return
     versions = sorted(
         (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("v")),
         reverse=True,
     )
     jvm = spark.sparkContext._jvm
     for v in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{v}/_SUCCESS")):
-            return f"{root.rstrip('/')}/{name}/{v}"
-    return None
+        marker = f"{root}/{SETS}/{v}" if v.endswith(SET_MARK) else f"{base}/{v}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{marker}/_SUCCESS")):
+            yield f"{root}/{name}/{v}"
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,11 +84,11 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_set(spark: SparkSession, root: str, names: Sequence[str], last: str) -> dict[str, DataFrame]:
-    """Tables that were published under one version, the newest whose `last` written table is committed."""
-    path = current_version(spark, root, last)
+def read_set(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables as one set left them, the newest that holds them; later sets cannot mix in while they are opened."""
+    path = current_version(spark, root, names[0])
     if path is None:
-        raise FileNotFoundError(f"table {last} has no committed version under {root}")
+        raise FileNotFoundError(f"table {names[0]} has no committed version under {root}")
     version = path.rsplit("/", 1)[1]
     return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}") for name in names}
 
@@ -82,7 +104,7 @@ def publish(
 
     With `sort_by`, rows are range-partitioned and sorted on it, so the
     write stays parallel and the part files hold consecutive key ranges.
-    Tables that belong together share a `version`; see `read_set`.
+    Tables that belong together share a `version`; see `new_set_version`.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/{version or new_version()}"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import checks, history, jobs, marts, star, views
+from starloom.plans import checks, companions, cube, history, jobs, marts, people, profile, star, views
 from starloom.schema import (
     CUSTOMER,
     DATE_FIELDS,
@@ -56,6 +56,12 @@ def _inputs(spark: SparkSession, root: str, measures: list[str], *dims: Dimensio
     return [sales, *[_dimension(spark, root, d) for d in dims]]
 
 
+def _top_inputs(spark: SparkSession, root: str, measures: list[str], *dims: Dimension) -> list[DataFrame]:
+    """As `_inputs`, with dimensions that are not numbered."""
+    lines = star.keyed_lines(_records(spark, root))
+    return [star.sales(_records(spark, root), [*[d.business_key for d in dims], *measures]), *[star.entities(lines, d) for d in dims]]
+
+
 # ------------------------------------------------------------ record level
 
 
@@ -186,22 +192,22 @@ def rating_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-selling products, without ranking the whole mart."""
-    return marts.top_products(*_inputs(spark, root, [UNITS, AMOUNT], PRODUCT), 10, by="product_bk")
+    return marts.top_products(*_top_inputs(spark, root, [UNITS, AMOUNT], PRODUCT), 10, by="product_bk")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers who spent most, without ranking the whole mart."""
-    return marts.top_customers(*_inputs(spark, root, [AMOUNT], CUSTOMER), 10, by="customer_bk")
+    return marts.top_customers(*_top_inputs(spark, root, [AMOUNT], CUSTOMER), 10, by="customer_bk")
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
     """The five stores with most revenue, without ranking the whole mart."""
-    return marts.top_stores(*_inputs(spark, root, [AMOUNT], STORE), 5, by="store_bk")
+    return marts.top_stores(*_top_inputs(spark, root, [AMOUNT], STORE), 5, by="store_bk")
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
     """The five suppliers with most revenue, without ranking the whole mart."""
-    return marts.top_suppliers(*_inputs(spark, root, [UNITS, AMOUNT], SUPPLIER, PRODUCT), 5, by=SUPPLIER_BY)
+    return marts.top_suppliers(*_top_inputs(spark, root, [UNITS, AMOUNT], SUPPLIER, PRODUCT), 5, by=SUPPLIER_BY)
 
 
 def preview_time(spark: SparkSession, root: str) -> DataFrame:
@@ -452,6 +458,29 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.customer_retention(_records(spark, root))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the ten products whose buyers overlap most with its own."""
+    return companions.bought_together(_records(spark, root))
+
+
+def customer_master(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """One master record per person, stored with the person of every sale."""
+    target = warehouse or scratch_folder(spark, "warehouse")
+    master, keys = people.customer_master(_records(spark, root))
+    publish(keys, target, "person_keys")
+    return publish(master, target, "customer_master")
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by quarter, store country, product category and customer country, with every subtotal."""
+    return cube.sales_cube(_records(spark, root))
+
+
+def field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How full, varied and well-formed each of the 50 exported fields is."""
+    return profile.field_profile(_records(spark, root))
+
+
 # Analyst views named after their top-k reports.
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom import warehouse
 from starloom.plans import jobs
-from starloom.sources.store import current_version, publish, read_current
+from starloom.schema import MART_TABLES
+from starloom.sources.store import current_version, publish, read_current, read_set
 from starloom.sources.tables import read_table
 
 from golden import golden_records
@@ -74,6 +75,23 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     assert sorted(r.id for r in read_current(spark, scratch, "t").collect()) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("stopped_at", MART_TABLES)
+def test_a_stopped_build_leaves_all_earlier_marts(spark, built, scratch, monkeypatch, stopped_at):
+    _, _, _, marts = built
+    small = {name: df.limit(3) for name, df in marts.items()}
+    first = jobs.publish_marts(small, scratch)
+    stops = {**small, stopped_at: small[stopped_at].withColumn("order_count", F.raise_error(F.lit("stopped")))}
+    if "order_count" not in small[stopped_at].columns:
+        stops[stopped_at] = small[stopped_at].withColumn("review_count", F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.publish_marts(stops, scratch)
+    for name in MART_TABLES:
+        assert read_current(spark, scratch, name).inputFiles() == first[name].inputFiles()
+    again = jobs.publish_marts(small, scratch)
+    found = read_set(spark, scratch, MART_TABLES)
+    assert all(found[name].inputFiles() == again[name].inputFiles() != first[name].inputFiles() for name in MART_TABLES)
+
+
 def test_no_csv_file_fails_before_writing(spark, scratch):
     files = spark.createDataFrame([("landing/notes.txt", 1)], "file_path string, size_bytes long")
     records = spark.createDataFrame([], "source_file string, source_line long, id string")
@@ -157,6 +175,7 @@ def test_a_stopped_resume_load_is_repeated_in_full(spark, data_dir, scratch, mon
 
 def test_refreshed_marts_equal_those_of_a_single_load(spark, tmp_path):
     from starloom.plans.incremental import IncrementalStar, mart_revenues, refresh_warehouse
+    from starloom.plans.jobs import build_marts
 
     # The first file holds one undated sale, so its load adds no date.
     records = golden_records(spark).withColumn("source_file", F.when(F.col("source_line") == 5, "a.csv").otherwise("b.csv"))
@@ -165,7 +184,11 @@ def test_refreshed_marts_equal_those_of_a_single_load(spark, tmp_path):
     def revenues(folder, *loads):
         for load in loads:
             marts = refresh_warehouse(records, load, folder)
+        # The marts come from stored sums, and equal those from all sales.
         star = IncrementalStar(spark, folder).tables()
+        of_all_sales = build_marts(star)
+        for name in MART_TABLES:
+            assert sorted(map(tuple, of_all_sales[name].collect()), key=str) == sorted(map(tuple, marts[name].collect()), key=str)
         assert star["fact_sales"].count() == 6 and star["dim_date"].count() == 4
         return sorted(mart_revenues(marts, star).collect(), key=str)
 
