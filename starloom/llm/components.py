@@ -1,34 +1,8 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Components of small graphs inside a task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starloom.session import materialize
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Per linked node: node and component, the smallest node reachable from it.
-
-    `links` has the columns a and b. Alternates two steps until nothing
-    changes (Kiveris et al., 2014): every node ties its larger neighbours,
-    then its smaller ones, to the smallest node next to it. Both are a
-    minimum by key, which is combined before the shuffle, and a join, so a
-    node with very many neighbours needs no single large task. Each round is
-    written to the checkpoint folder.
-    """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        edges = materialize(_tie_smaller(_tie_larger(edges)), "components")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    # Every tie now leads straight to the smallest node of its component.
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -40,15 +14,3 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndar
         np.minimum.at(least, b, before[a])
         if (least == before).all():
             return least
-
-
-def _tie_larger(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-
-
-def _tie_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    others = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return others.union(least).distinct()

@@ -8,7 +8,6 @@ votes, since close relatives differ in other sequences than families do.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -34,7 +33,6 @@ DIMENSIONS = 2048
 # Documents of each language that training sees. Each counts twice: whole, and as a few words from its middle.
 TRAINING_ROWS = 600
 _ROWS_AT_ONCE = 1000
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -126,7 +124,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING
             lang, rows = [], []
             for text, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for part in (text, middle_words(text, 1 + len(text) % 8)):
-                    if _LETTER.search(part):
+                    if any(map(str.isalpha, part)):
                         lang.append(code)
                         rows.append(features(part).astype(np.float16).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(rows, pa.binary())], ["lang", "x"])
@@ -158,7 +156,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, keep:
             texts = batch.column(batch.num_columns - 1)
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for start in range(0, len(texts) if model else 0, _ROWS_AT_ONCE):
-                part = [(start + i, t) for i, t in enumerate(texts[start : start + _ROWS_AT_ONCE].to_pylist()) if t and _LETTER.search(t)]
+                part = [(start + i, t) for i, t in enumerate(texts[start : start + _ROWS_AT_ONCE].to_pylist()) if t and any(map(str.isalpha, t))]
                 if part:
                     found, sure = model.predict(np.stack([features(t) for _, t in part]))
                     for (i, _), language, score in zip(part, found, sure, strict=True):

@@ -25,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components, smallest_reachable
+from starloom.llm.components import smallest_reachable
+from starloom.operators.components import connected_components
 from starloom.session import materialize
 
 BANDS, ROWS = 21, 6

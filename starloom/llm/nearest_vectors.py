@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.vectors import from_matrix, in_blocks, sample_vectors, to_matrix, usable_vectors
+from starloom.llm.vectors import by_length, from_matrix, in_blocks, sample_vectors, to_matrix, usable_vectors
 from starloom.session import materialize
 
 # Vectors that the partitions are learned from; all vectors are indexed.
@@ -94,13 +95,16 @@ class Router:
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
-    def visits(self, points: np.ndarray, mass: float | None = None) -> np.ndarray:
-        """Which partitions each query visits: the most probable ones up to the mass, at least one."""
+    def visits(self, points: np.ndarray, members: np.ndarray | None = None, least: int = 0) -> np.ndarray:
+        """Which partitions each query visits: the most probable ones up to the mass, and on until they hold `least` members."""
         chances = self.probabilities(points)
         order = np.argsort(-chances, axis=1, kind="stable")
         ahead = np.cumsum(np.take_along_axis(chances, order, 1), 1) - np.take_along_axis(chances, order, 1)
+        visited = ahead < self.mass
+        if members is not None:
+            visited |= np.cumsum(members[order], 1) - members[order] < least
         chosen = np.zeros(chances.shape, bool)
-        np.put_along_axis(chosen, order, ahead < (self.mass if mass is None else mass), 1)
+        np.put_along_axis(chosen, order, visited, 1)
         return chosen
 
 
@@ -136,17 +140,22 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, count: int = 10, ke
 
     `is_query` is a condition on the column id, which holds the key, an integer. Returns query_id, rank (from 1; ties go
     to the smaller key), the key and score, the distance. Vectors that
-    `usable_vectors` leaves out neither ask nor answer. A row never answers
+    `usable_vectors` leaves out neither ask nor answer, and only those of the query's length answer. A row never answers
     a query of its own key. Other columns are ignored.
     """
-    spark = embeddings.sparkSession
     vectors = materialize(usable_vectors(embeddings, key, column).withColumn("id", F.col("id").cast("long")), "vectors")
-    total = vectors.count()
+    found = [_search(own, rows, is_query, count) for own, rows in by_length(vectors)]
+    if not found:
+        return embeddings.sparkSession.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
+    return reduce(DataFrame.union, found).withColumnRenamed("id", key)
+
+
+def _search(vectors: DataFrame, total: int, is_query: Column, count: int) -> DataFrame:
+    """`nearest_vectors` among `total` vectors of one length."""
     sample = sample_vectors(vectors.dropDuplicates(["vector"]), total, TRAINING_ROWS)
-    schema = f"query_id long, rank int, `{key}` long, score double"
-    if not len(sample):
-        return spark.createDataFrame([], schema)
-    shared = spark.sparkContext.broadcast(fit_router(sample, max(1, min(MOST_PARTS, total // VECTORS_PER_PART))))
+    parts = max(1, min(MOST_PARTS, total // VECTORS_PER_PART))
+    shared = vectors.sparkSession.sparkContext.broadcast(fit_router(sample, parts))
+    held = np.zeros(parts, np.int64)  # members of each partition
 
     def route(every_visit: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +163,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, count: int = 10, ke
                 if batch.num_rows:
                     points = to_matrix(batch.column(1), batch.num_rows)
                     if every_visit:
-                        row, part = np.nonzero(shared.value.visits(points))
+                        row, part = np.nonzero(shared.value.visits(points, held, count + 1))
                     else:
                         row, part = np.arange(len(points)), shared.value.probabilities(points).argmax(1)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), from_matrix(points[row]), pa.array(part, pa.int32())], ["id", "vector", "part"])
@@ -187,7 +196,9 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, count: int = 10, ke
 
     routed = "id long, vector array<double>, part int"
     members = materialize(vectors.mapInArrow(route(False), routed), "partitioned-vectors")
+    for part, rows in members.groupBy("part").count().collect():
+        held[part] = rows
     queries = materialize(vectors.where(is_query).mapInArrow(route(True), routed), "routed-queries")
     near = in_blocks(members, queries, "part").applyInArrow(rank, "query_id long, id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return near.withColumn("rank", place).where(F.col("rank") <= count).select("query_id", F.col("rank").cast("int"), F.col("id").alias(key), "score")
+    return near.withColumn("rank", place).where(F.col("rank") <= count).select("query_id", F.col("rank").cast("int"), "id", "score")

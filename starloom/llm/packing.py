@@ -12,8 +12,10 @@ and the counts of earlier tasks shift these numbers.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,20 +29,42 @@ from starloom.session import materialize
 SPECIAL = {"<|endoftext|>": 50256}
 # How the vocabulary's byte-level tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG = 100_000
+LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG},}}")
 
 
-def load_encoder(ranks_path: str, special: Mapping[str, int]):
+class Encoder:
     """Byte-level BPE from a file of base64 tokens and ranks; `special` names tokens that texts may spell out."""
-    import tiktoken
 
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(special))
+    def __init__(self, ranks_path: str, special: Mapping[str, int]):
+        import tiktoken
 
+        with open(ranks_path, "rb") as lines:
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.special = dict(special)
+        self.texts = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
 
-def encode(encoder, text: str) -> bytes:
-    """Token ids of a text as little-endian unsigned 32-bit numbers."""
-    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    @cached_property
+    def whole(self):
+        """Merges the bytes of a text without splitting it first."""
+        import tiktoken
+
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as little-endian unsigned 32-bit numbers."""
+        parts, at = [], 0
+        # The splitting pattern gives up on very long white space. That is one piece, but for a last character that joins what follows.
+        for space in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+            apart = space.end() == len(text) or text.startswith(tuple(self.special), space.end())
+            end = space.end() if apart else space.end() - 1
+            parts += self._encode(text[at : space.start()]), self.whole.encode_to_numpy(text[space.start() : end])
+            at = end
+        parts.append(self._encode(text[at:]))
+        return b"".join(ids.astype("<u4").tobytes() for ids in parts)
+
+    def _encode(self, text: str):
+        return self.texts.encode_to_numpy(text, allowed_special="all")
 
 
 class Slots(NamedTuple):
@@ -135,11 +159,11 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = load_encoder(ranks_path, special), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, task, seen = Encoder(ranks_path, special), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             of, rows = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = encode(encoder, value.as_py() or "") + end
+                ids = encoder.encode(value.as_py() or "") + end
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + length)]
                     of.append(i)

@@ -60,7 +60,7 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is, learnt from the labelled ones outside the held-out third."""
     documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(fold(3) != 1), "doc_id")
+    labelled = toxicity.labelled_texts(documents, labels.where(fold(3) != 1))
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "passages")
 

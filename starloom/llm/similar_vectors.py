@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components, smallest_reachable
-from starloom.llm.vectors import fit_centres, from_matrix, in_blocks, sample_vectors, to_matrix, usable_vectors
+from starloom.llm.components import smallest_reachable
+from starloom.llm.vectors import by_length, fit_centres, from_matrix, in_blocks, sample_vectors, to_matrix, usable_vectors
+from starloom.operators.components import connected_components
 from starloom.session import materialize
 
 # Vectors that the quantiser is fitted on; all vectors are indexed.
@@ -71,24 +73,11 @@ class Quantiser:
         return np.nonzero(estimate + error >= least - 1e-9)
 
 
-def group_similar_vectors(embeddings: DataFrame, least: float = 0.9, key: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """Link vectors whose cosine is `least` or more, and group what links connect.
-
-    `key` must be an integer column. Returns one row per row of the input: the key, n_links (other vectors linked
-    directly), component_id (the smallest key of the group) and kept, true
-    where both keys are equal. Vectors that `usable_vectors` leaves out are
-    linked with nothing. Rows that repeat a vector link with each other, also under one key. Other
-    columns are ignored.
-    """
-    spark = embeddings.sparkSession
-    classes = usable_vectors(embeddings, key, column).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes = materialize(classes, "different-vectors")
-    total = classes.count()
+def _link(classes: DataFrame, total: int, least: float) -> DataFrame:
+    """Links among `total` different vectors of one length, as counts and ties: id, n_links, tie."""
     sample = sample_vectors(classes, total, TRAINING_ROWS)
-    if not len(sample):
-        return embeddings.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"), F.col(key).isNotNull().alias("kept"))
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast(Quantiser.fit(sample, max(1, min(MOST_LISTS, total // VECTORS_PER_LIST))))
+    shared = classes.sparkSession.sparkContext.broadcast(Quantiser.fit(sample, max(1, min(MOST_LISTS, total // VECTORS_PER_LIST))))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +146,24 @@ def group_similar_vectors(embeddings: DataFrame, least: float = 0.9, key: str =
         return pa.table([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ties[linked])], names)
 
     members = indexed.select("id", "copies", "unit", "home", "visits", "code", "error")
-    linked = materialize(in_blocks(members, queries, "home").applyInArrow(link, "id long, n_links long, tie long"), "vector-links")
+    return materialize(in_blocks(members, queries, "home").applyInArrow(link, "id long, n_links long, tie long"), "vector-links")
+
+
+def group_similar_vectors(embeddings: DataFrame, least: float = 0.9, key: str = "vec_id", column: str = "embedding") -> DataFrame:
+    """Link vectors whose cosine is `least` or more, and group what links connect.
+
+    `key` must be an integer column. Returns one row per row of the input: the key, n_links (other vectors linked
+    directly), component_id (the smallest key of the group) and kept, true
+    where both keys are equal. Vectors of different lengths are never linked, nor are
+    those that `usable_vectors` leaves out. Rows that repeat a vector link with each other, also under one key. Other
+    columns are ignored.
+    """
+    classes = usable_vectors(embeddings, key, column).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    classes = materialize(classes, "different-vectors")
+    linked = [_link(own, rows, least) for own, rows in by_length(classes)]
+    if not linked:
+        return embeddings.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"), F.col(key).isNotNull().alias("kept"))
+    linked = reduce(DataFrame.union, linked)
     components = connected_components(linked.select(F.col("id").alias("a"), F.col("tie").alias("b"))).withColumnsRenamed({"node": "id"})
     others = linked.groupBy("id").agg(F.sum("n_links").alias("others"))
     groups = (

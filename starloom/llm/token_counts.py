@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 # U+2581 stands for the space inside SentencePiece, also where a text contains it.
 SPACE = "▁"
 PRETOKEN = re.compile(" +[^ ]*")
-# Distinct pre-tokens whose counts a task remembers; older ones are counted again.
-REMEMBERED = 500_000
+# Distinct pre-tokens whose counts a task remembers, and the characters of the longest ones; others are counted again.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 
 class PieceCounts(dict):
@@ -40,7 +40,8 @@ class PieceCounts(dict):
             self.clear()
         # The model itself puts one space before a text; a lone space is one piece.
         count = len(self.model.encode(pretoken[1:])) if pretoken != " " else 1
-        self[pretoken] = count
+        if len(pretoken) <= LONGEST_REMEMBERED:
+            self[pretoken] = count
         return count
 
     def total(self, text: str) -> int:

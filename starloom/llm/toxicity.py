@@ -37,10 +37,8 @@ PRIOR_SHARE = 0.1
 LEAST_ERRORS, LEAST_LOG_ODDS = 2.5, 2.0
 # Lengths in bytes of the beginnings of words that count.
 BEGINNINGS = range(5, 10)
-# The strongest words that the model keeps.
-LEXICON_SIZE = 20_000
-# Distinct words whose scores a task remembers; older ones are looked up again.
-REMEMBERED = 300_000
+# Distinct words whose scores a task remembers, and the bytes of the longest ones; others are looked up again.
+REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 
 _FOLD = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in range(256))
 
@@ -60,25 +58,28 @@ def best_passages(hits: Sequence[tuple[int, float]], other: float) -> list[tuple
     `hits` has the place and the positive score of each telling word; every
     other word scores `other`, below 0. Each passage is one that cannot be
     made better by growing or shrinking; they do not overlap (Ruzzo and
-    Tompa, 1999). A passage below remembers the sum before and after it.
+    Tompa, 1999). A passage below remembers the sum before and after it, and
+    the nearest earlier passage that starts lower. Searches follow these
+    links, which keeps the time in proportion to the hits.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, after = 0.0, 0
     for place, score in hits:
         total += (place - after) * other
         after = place + 1
         first, before = place, total
         total += score
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= before:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, before = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, place, before, total))
-    return [(first, last, end - start) for first, last, start, end in found]
+            joined = lower
+            first, _, before, _, lower = found[joined]
+            del found[joined:]
+        found.append((first, place, before, total, lower))
+    return [(first, last, end - start) for first, last, start, end, _ in found]
 
 
 class WordScores(dict):
@@ -90,7 +91,9 @@ class WordScores(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = score = max(self.lexicon.get(token, 0.0) for token in tokens_of(word))
+        score = max(self.lexicon.get(token, 0.0) for token in tokens_of(word))
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = score
         return score
 
     def __reduce__(self):
@@ -152,6 +155,15 @@ def _one_of_each(documents: DataFrame) -> DataFrame:
     return marked.groupBy("toxic", "smallest").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("text", "toxic")
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """doc_id, text and toxic of about `rows` documents of each class, for `fit_toxicity`.
+
+    Labels are sampled before their texts are looked up, so texts are not shuffled.
+    """
+    chosen = sample_per_class(labels.select("doc_id", "toxic"), "toxic", "doc_id", rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on about `rows` documents of each class; needs the columns text, toxic (0 or 1) and `key`.
 
@@ -188,7 +200,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING_
         "errors", F.col("log_odds") / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     )
     telling = rated.where((F.col("errors") >= LEAST_ERRORS) & (F.col("log_odds") >= LEAST_LOG_ODDS))
-    lexicon = telling.orderBy(F.desc("errors"), "word").limit(LEXICON_SIZE).collect()
+    lexicon = telling.orderBy(F.desc("errors"), "word").collect()  # at most the words of the training texts
     clean, toxic = (totals[c] - sum(r[c] for r in lexicon) for c in ("clean", "toxic"))
     other = min(-1e-3, math.log(toxic / totals["toxic"]) - math.log(clean / totals["clean"])) if clean and toxic else -1e-3
     model = ToxicityModel({bytes(r["word"]): r["log_odds"] for r in lexicon}, other)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,17 +16,20 @@ MEMBERS_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 4096
 def usable_vectors(embeddings: DataFrame, key: str, column: str) -> DataFrame:
     """id and vector (doubles) of the rows whose vector can be compared.
 
-    Left out are vectors that are null, zero or hold null or non-finite
-    components, and those whose length is not the most common one (the
-    smallest such length, if several are equally common).
+    Left out are vectors that are null, zero or hold null or non-finite components.
     """
     value = F.col("vector")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    vectors = embeddings.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector")).where(
+    return embeddings.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.forall(value, finite) & F.exists(value, lambda x: x != 0)
     )
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return vectors.where(F.size("vector") == (lengths["length"] if lengths else 0))
+
+
+def by_length(vectors: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The vectors of each length and their number. Only vectors of equal length can be compared; a table holds few lengths."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()
+    for length, rows in lengths:
+        yield (vectors.where(F.size("vector") == length) if len(lengths) > 1 else vectors), rows
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:

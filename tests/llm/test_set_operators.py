@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import mixing, near_duplicates
+from starloom.llm import mixing, near_duplicates, nearest_vectors as search
 from starloom.llm.nearest_vectors import nearest_vectors
 from starloom.llm.similar_vectors import group_similar_vectors
 
@@ -105,6 +105,26 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_a_rarer_length_are_compared_too(spark):
+    points, table = vectors(spark)
+    short = [(3000, [1.0, 2.0, 3.0]), (3001, [2.0, 4.0, 6.0]), (3002, [3.0, -1.0, 0.0])]
+    table = table.union(spark.createDataFrame(short, table.schema))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in group_similar_vectors(table).collect() if r.vec_id >= 3000}
+    assert found == {3000: (1, 3000), 3001: (1, 3000), 3002: (0, 3002)}
+    nearest = nearest_vectors(table, F.col("id") == 3000, count=5).orderBy("rank").collect()
+    assert [r.vec_id for r in nearest] == [3001, 3002]
+
+
+def test_every_query_finds_as_many_as_there_are(spark, monkeypatch):
+    monkeypatch.setattr(search, "VECTORS_PER_PART", 100)  # fifteen partitions and more
+    points, table = vectors(spark)
+    # Queries far from everything else; some lie where no partition has members.
+    far = [(4000 + i, (np.eye(16)[i] * (-1) ** i * 1000).tolist()) for i in range(16)]
+    table = table.union(spark.createDataFrame(far, table.schema))
+    found = nearest_vectors(table, (F.col("id") % 50 == 0) | (F.col("id") >= 4000)).groupBy("query_id").count().collect()
+    assert len(found) == 31 + 15 and {r["count"] for r in found} == {10}
+
+
 def test_pipeline_hands_on_documents(spark, data_dir):
     import corpus_pipeline
 

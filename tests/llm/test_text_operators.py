@@ -57,6 +57,17 @@ def test_packing_covers_every_token_once(spark):
         assert end <= 32
 
 
+def test_white_space_of_any_length_is_encoded():
+    from tokenizers import Tokenizer
+
+    encoder = packing.Encoder(vocabulary("byte_bpe_50k.tiktoken"), packing.SPECIAL)
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    long = " " * 1_000_000
+    for text in (long, f"a{long}b", f"a{long}\nb c", f"{long}<|endoftext|>{long}.", "\n" * 300_000 + "\x85x"):
+        ids = encoder.encode(text)
+        assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_over_counts_equals_best_fit_over_pieces():
     rng = random.Random(1)
     for _ in range(50):
@@ -130,7 +141,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
     model = language.fit_languages(documents.where(~held_out))
     judged = language.identify_languages(documents.where(held_out), model, keep=("doc_id", "lang"))
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "½ ² ①")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language.identify_languages(odd, model).collect()} == {("und", 0.0)}
     assert language.fit_languages(documents.limit(0)) is None
 
@@ -140,6 +151,30 @@ def test_best_passages_are_the_maximal_ones():
     assert toxicity.best_passages([], -0.5) == []
 
 
+def maximal_passages(scores, first=0):
+    """By definition: the best passage (the shortest of equals), and those of what lies left and right of it."""
+    sums = [(sum(scores[a:b]), a - b, -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    best = max(sums, default=(0,))
+    if best[0] <= 0:
+        return []
+    *_, a, b = best
+    return [*maximal_passages(scores[:a], first), (first + a, first + b - 1, best[0]), *maximal_passages(scores[b:], first + b)]
+
+
+def test_best_passages_match_their_definition():
+    rng = random.Random(9)
+    for _ in range(300):
+        scores = [rng.choice([-1.0, -1.0, rng.uniform(0.1, 4)]) for _ in range(rng.randint(0, 25))]
+        found = toxicity.best_passages([(i, s) for i, s in enumerate(scores) if s > 0], -1.0)
+        assert [p[:2] for p in found] == [p[:2] for p in maximal_passages(scores)]
+
+
+def test_scattered_hits_take_linear_time():
+    # Falling scores keep every passage apart, so each new one has all earlier ones below it.
+    hits = [(4 * i, 1.0 - i / 1e6) for i in range(200_000)]
+    assert len(toxicity.best_passages(hits, -0.5)) == len(hits)
+
+
 def test_toxicity_learns_telling_words(spark):
     # Made-up documents: every toxic one holds the invented word "grumbol".
     rng = random.Random(2)
