@@ -36,8 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic by what the labelled ones among them teach."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, read_table(spark, sf_dir, "labels")))
     judged = toxicity.score_toxicity(_with_text(docs), model, keep=("document",))
     return judged.where(F.col("score") < TOXIC_FROM).select("document.*")
 
