@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.llm.batches import in_parts
 from starloom.llm.sampling import sample_per_class
 
 UNDETERMINED = "und"
@@ -32,7 +33,6 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 DIMENSIONS = 2048
 # Documents of each language that training sees. Each counts twice: whole, and as a few words from its middle.
 TRAINING_ROWS = 600
-_ROWS_AT_ONCE = 1000
 _FOLD = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -152,15 +152,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, keep:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(batch.num_columns - 1)
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            for start in range(0, len(texts) if model else 0, _ROWS_AT_ONCE):
-                part = [(start + i, t) for i, t in enumerate(texts[start : start + _ROWS_AT_ONCE].to_pylist()) if t and any(map(str.isalpha, t))]
-                if part:
-                    found, sure = model.predict(np.stack([features(t) for _, t in part]))
-                    for (i, _), language, score in zip(part, found, sure, strict=True):
-                        languages[i], scores[i] = model.languages[language], score
+            spoken = [(i, t) for i, t in enumerate(texts.to_pylist()) if t and any(map(str.isalpha, t))] if model else []
+            if spoken:
+                found, sure = model.predict(np.stack([features(t) for _, t in spoken]))
+                for (i, _), language, score in zip(spoken, found, sure, strict=True):
+                    languages[i], scores[i] = model.languages[language], score
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(languages, pa.string()), pa.array(scores)], names)
 
     return documents.select(*keep, documents["text"].alias("judged_text")).mapInArrow(

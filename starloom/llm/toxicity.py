@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.llm.batches import in_parts
 from starloom.llm.sampling import sample_per_class
 from starloom.session import materialize
 
@@ -38,7 +39,7 @@ LEAST_ERRORS, LEAST_LOG_ODDS = 2.5, 2.0
 # Lengths in bytes of the beginnings of words that count.
 BEGINNINGS = range(5, 10)
 # Distinct words whose scores a task remembers, and the bytes of the longest ones; others are looked up again.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
 
 _FOLD = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in range(256))
 
@@ -256,7 +257,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
     Equal rows are judged one by one. Columns outside `keep` are ignored;
     score and passages may not be among them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most LEXICON_SIZE words
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the words of the training texts
     kept = documents.select(*keep).schema
     added = StructType.fromDDL("score double, passages array<struct<first_word:long, last_word:long, sum:double>>")
     names = kept.names + added.names
@@ -264,7 +265,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             results = [model.passages(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]
             passages = [[{"first_word": a, "last_word": b, "sum": s} for a, b, s in found] for _, found in results]
             yield pa.RecordBatch.from_arrays(
