@@ -56,7 +56,7 @@ def _attach(per_key: DataFrame, dim: DataFrame, by: str, key: str, cols: list[st
 
 
 def add_sales(sales: DataFrame, *keys: str) -> DataFrame:
-    """Exact revenue, units, sale rows and rows with an amount per `keys`, as far as the measures are there.
+    """Exact revenue, units, sale rows and rows with an amount or units per `keys`, as far as the measures are there.
 
     `sales` has a row for each sale, or is a union of what this function made
     of parts of them: sums of sums equal the sums over all sales at once.
@@ -64,15 +64,29 @@ def add_sales(sales: DataFrame, *keys: str) -> DataFrame:
     if "sale_rows" not in sales.columns:
         measures = [F.lit(1).cast("long").alias("sale_rows")]
         if "sale_quantity" in sales.columns:
-            measures.append(F.col("sale_quantity").cast("long").alias("units"))
+            units = F.col("sale_quantity").cast("long")
+            measures += units.alias("units"), units.isNotNull().cast("long").alias("counted_rows")
         if "sale_total_price" in sales.columns:
             amount = money("sale_total_price")
             measures += amount.alias("revenue"), amount.isNotNull().cast("long").alias("priced_rows")
         sales = sales.select(*keys, *measures)
-    totals = {"sale_rows": F.sum("sale_rows"), "units": F.sum("units"), "revenue": add_money("revenue"), "priced_rows": F.sum("priced_rows")}
+    totals = {name: F.sum(name) for name in ("sale_rows", "units", "counted_rows", "priced_rows")} | {"revenue": add_money("revenue")}
     return sales.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items() if name in sales.columns])
 
 
+def negative_sums(sums: DataFrame) -> DataFrame:
+    """Sums of sales that take these sales away again when `add_sales` adds them to the others."""
+    revenue = F.struct(*[(-F.col("revenue")[part]).alias(part) for part in ("whole", "fraction")])
+    return sums.withColumns({"revenue": revenue} | {name: -F.col(name) for name in ("sale_rows", "units", "counted_rows", "priced_rows")})
+
+
+def remaining_sums(sums: DataFrame) -> DataFrame:
+    """Sums with negative ones added: keys without a sale go, and a total of no value is NULL again instead of 0."""
+    return sums.where(F.col("sale_rows") > 0).withColumns(
+        {"units": F.when(F.col("counted_rows") > 0, F.col("units")), "revenue": F.when(F.col("priced_rows") > 0, F.col("revenue"))}
+    )
+
+
 def by_month(sales: DataFrame) -> DataFrame:
     """Sales with the first day of their month."""
     return sales.withColumn("month_start", month_start_from_date_key("date_key"))
