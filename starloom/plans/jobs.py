@@ -9,12 +9,14 @@
 Each stage reads back what the previous stage stored instead of keeping a
 long lineage: the raw table is typed from its stored copy, and the fact is
 keyed against the stored dimensions. A lost executor then recomputes from
-stored files, not from the landing folder.
+stored files, not from the landing folder. Copies made on the way are removed
+once the tables are stored.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from starloom.plans.star import (
     typed_records,
     with_business_keys,
 )
-from starloom.session import materialize
+from starloom.session import materialize, removing_copies
 from starloom.schema import DIMENSIONS, MART_SORT_KEYS, MART_TABLES, STAR_TABLES
 from starloom.sources.csv import NoCsvFilesError, read_landing_csv
 from starloom.sources.landing import csv_files
@@ -69,17 +71,18 @@ def csv_star_build(
 def _build_star(sale_records: DataFrame, warehouse: str, loaded_at: Column | None) -> dict[str, DataFrame]:
     version = new_set_version()
     raw = publish(raw_landing(sale_records), warehouse, "raw_landing", version=version)
-    # Each dimension reads its own columns of the raw table; dates and the fact share a narrow copy without them.
-    keyed = with_business_keys(typed_records(raw))
-    narrow = materialize(keyed.select(*SALE_COLUMNS), "keyed-sales")
     stored: dict[str, DataFrame] = {"raw_landing": raw}
-    # The six dimensions are independent Spark jobs over the same stored
-    # records; submitting them together lets the scheduler overlap them.
-    builds = {d.table: (lambda d=d: build_dimension(keyed, d)) for d in DIMENSIONS}
-    builds["dim_date"] = lambda: date_dimension(narrow)
-    stored.update(_publish_concurrently(builds, warehouse, version=version))
-    dims = {d.entity: stored[d.table] for d in DIMENSIONS}
-    stored["fact_sales"] = publish(fact_sales(narrow, dims, loaded_at), warehouse, "fact_sales", version=version)
+    with removing_copies(raw.sparkSession):
+        # Each dimension reads its own columns of the raw table; dates and the fact share a narrow copy without them.
+        keyed = with_business_keys(typed_records(raw))
+        narrow = materialize(keyed.select(*SALE_COLUMNS), "keyed-sales")
+        # The six dimensions are independent Spark jobs over the same stored
+        # records; submitting them together lets the scheduler overlap them.
+        builds = {d.table: (lambda d=d: build_dimension(keyed, d)) for d in DIMENSIONS}
+        builds["dim_date"] = lambda: date_dimension(narrow)
+        stored.update(_publish_concurrently(builds, warehouse, version=version))
+        dims = {d.entity: stored[d.table] for d in DIMENSIONS}
+        stored["fact_sales"] = publish(fact_sales(narrow, dims, loaded_at), warehouse, "fact_sales", version=version)
     commit_set(raw.sparkSession, warehouse, list(stored), version)
     return stored
 
@@ -96,7 +99,7 @@ def _publish_concurrently(
         return publish(builds[name](), warehouse, name, sort_by=order, version=version)
 
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        futures = {name: pool.submit(run, name) for name in builds}
+        futures = {name: pool.submit(copy_context().run, run, name) for name in builds}
         return {name: futures[name].result() for name in builds}
 
 
@@ -138,18 +141,19 @@ def build_marts(star: dict[str, DataFrame], sums: dict[str, DataFrame] | None =
     )
 
 
-def publish_marts(mart_frames: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
+def publish_marts(spark: SparkSession, mart_frames: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
     """Store each mart with its declared schema, sorted by its sort key; readers see either all of the new ones or none."""
     builds = {name: (lambda name=name: marts.conform_mart(mart_frames[name], name)) for name in MART_TABLES}
     version = new_set_version()
-    stored = _publish_concurrently(builds, warehouse, MART_SORT_KEYS, version)
-    commit_set(next(iter(stored.values())).sparkSession, warehouse, MART_TABLES, version)
+    with removing_copies(spark):
+        stored = _publish_concurrently(builds, warehouse, MART_SORT_KEYS, version)
+    commit_set(spark, warehouse, MART_TABLES, version)
     return stored
 
 
 def marts_build(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """Read the stored star, build and publish the six marts; returns them read back."""
-    return publish_marts(build_marts(read_star(spark, warehouse)), warehouse)
+    return publish_marts(spark, build_marts(read_star(spark, warehouse)), warehouse)
 
 
 def fact_month_partitions(fact: DataFrame, folder: str) -> DataFrame:

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Copies written inside the innermost `removing_copies` block; None outside of any.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -61,8 +68,30 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     columnar and compressed, and lets later reads prune columns and push
     filters into the scan.
     """
-    import uuid
-
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    copies = _copies.get()
+    if copies is not None:
+        copies.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def removing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove all that `materialize` writes inside the block when it ends; by then, results must be stored elsewhere.
+
+    Threads started inside take part if they run in a copy of the context.
+    """
+    copies: list[str] = []
+    outer = _copies.set(copies)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for path in copies:
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

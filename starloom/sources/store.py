@@ -9,7 +9,8 @@ the previous version readable, and a reader never sees half a table.
 Tables that belong together are written under one set version. They become
 current together, when a small table that names them all is committed.
 Old versions are kept; pruning them is left to the operator's retention
-policy, since the library only removes what it wrote in the same run.
+policy, since the library only removes what it wrote in the same run (see
+`drop_earlier_versions`).
 
 Paths go through Hadoop's FileSystem API, so the same code works on a local
 folder, HDFS or an object store.
@@ -23,9 +24,11 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from starloom.session import checkpoint_dir
+from starloom.session import checkpoint_dir, remove_folder
 
 SETS, SET_MARK = "published_sets", "-set"
+# Version folders that this process has written.
+_written: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,19 +67,39 @@ def _committed_versions(spark: SparkSession, root: str, name: str) -> Iterator[s
     """Folders of the committed versions of a table, newest first."""
     root = root.rstrip("/")
     fs, base = _fs(spark, f"{root}/{name}")
-    if not fs.exists(base):
-        return
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory() and s.getPath().getName().startswith("v")),
-        reverse=True,
-    )
     jvm = spark.sparkContext._jvm
-    for v in versions:
+    for v in _versions(spark, root, name):
         marker = f"{root}/{SETS}/{v}" if v.endswith(SET_MARK) else f"{base}/{v}"
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{marker}/_SUCCESS")):
             yield f"{root}/{name}/{v}"
 
 
+def _versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Names of all version folders of a table, newest first, those of stopped writes included."""
+    fs, base = _fs(spark, f"{root}/{name}")
+    if not fs.exists(base):
+        return []
+    folders = (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory())
+    return sorted((f for f in folders if f.startswith("v")), reverse=True)
+
+
+def drop_earlier_versions(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
+    """Remove every version of the tables but the current one, as far as this process wrote it; returns the folders left.
+
+    No other job may be writing these tables.
+    """
+    root, left = root.rstrip("/"), []
+    for name in names:
+        current = current_version(spark, root, name)
+        for path in (f"{root}/{name}/{v}" for v in _versions(spark, root, name)):
+            if path in _written and path != current:
+                remove_folder(spark, path)
+                _written.discard(path)
+            elif path != current:
+                left.append(path)
+    return left
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = current_version(spark, root, name)
     if path is None:
@@ -111,5 +134,6 @@ def publish(
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    _written.add(path)
     out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -10,10 +10,12 @@ one inside the session's checkpoint folder when none is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import checks, companions, cube, history, jobs, marts, people, profile, star, views
+from starloom.plans import checks, companions, cube, expiry, forecast, history, jobs, marts, people, profile, star, views
 from starloom.schema import (
     CUSTOMER,
     DATE_FIELDS,
@@ -385,7 +387,7 @@ def mart_publish(spark: SparkSession, root: str, warehouse: str | None = None) -
     target = warehouse or scratch_folder(spark, "warehouse")
     tables = _star(spark, root).tables()
     tables["fact_sales"] = materialize(tables["fact_sales"], "fact")  # six marts read it
-    return jobs.row_counts(jobs.publish_marts(jobs.build_marts(tables), target))
+    return jobs.row_counts(jobs.publish_marts(spark, jobs.build_marts(tables), target))
 
 
 def fact_partitioned_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -476,6 +478,29 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     return cube.sales_cube(_records(spark, root))
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected units and sufficient stock of every product in each of the next three months."""
+    return forecast.demand_forecast(_records(spark, root))
+
+
+def expire_customer_data(
+    spark: SparkSession, root: str, warehouse: str | None = None, before: dt.date = dt.date(2021, 11, 1)
+) -> DataFrame:
+    """Erase customers without a sale since `before` from the tables of both jobs; every stored sale with its customer's key.
+
+    Without a warehouse holding star and marts, both jobs run first into a fresh one.
+    """
+    target = warehouse
+    if target is None:
+        target = scratch_folder(spark, "warehouse")
+        jobs.star_build(_records(spark, root), read_table(spark, root, "landing_files"), target)
+        jobs.marts_build(spark, target)
+    expiry.expire_customers(spark, target, before)
+    stored = jobs.read_star(spark, target)
+    customers = stored["dim_customer"].select("customer_key", "customer_bk")
+    return stored["fact_sales"].join(customers, "customer_key", "left").select("raw_sale_key", "sale_customer_id", "customer_bk", "sale_total_price")
+
+
 def field_profile(spark: SparkSession, root: str) -> DataFrame:
     """How full, varied and well-formed each of the 50 exported fields is."""
     return profile.field_profile(_records(spark, root))

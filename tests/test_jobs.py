@@ -79,15 +79,15 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
 def test_a_stopped_build_leaves_all_earlier_marts(spark, built, scratch, monkeypatch, stopped_at):
     _, _, _, marts = built
     small = {name: df.limit(3) for name, df in marts.items()}
-    first = jobs.publish_marts(small, scratch)
+    first = jobs.publish_marts(spark, small, scratch)
     stops = {**small, stopped_at: small[stopped_at].withColumn("order_count", F.raise_error(F.lit("stopped")))}
     if "order_count" not in small[stopped_at].columns:
         stops[stopped_at] = small[stopped_at].withColumn("review_count", F.raise_error(F.lit("stopped")))
     with pytest.raises(Exception, match="stopped"):
-        jobs.publish_marts(stops, scratch)
+        jobs.publish_marts(spark, stops, scratch)
     for name in MART_TABLES:
         assert read_current(spark, scratch, name).inputFiles() == first[name].inputFiles()
-    again = jobs.publish_marts(small, scratch)
+    again = jobs.publish_marts(spark, small, scratch)
     found = read_set(spark, scratch, MART_TABLES)
     assert all(found[name].inputFiles() == again[name].inputFiles() != first[name].inputFiles() for name in MART_TABLES)
 
