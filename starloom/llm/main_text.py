@@ -11,7 +11,7 @@ sidebar does not.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -46,11 +46,13 @@ BOILERPLATE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 COMMENT_WORDS = frozenset(("comment", "comments"))
+# Words that articles also use for their own parts and topics. What pages mean by them otherwise holds links and buttons.
+TOPIC_WORDS = frozenset("disclaimer discussion form header menu notice notices recommended related search share sharing social".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 # Evidence for content (above 0) or against it, as log-odds.
 IN_CONTENT, IN_BOILERPLATE, CONTENT_IN_BOILERPLATE = 5.0, -8.0, -2.0
-# Inside content, where an id may be a title as well as a sign of boilerplate: the text and its neighbours decide.
+# Inside content, where an id or class may be a title or topic as well as a sign of boilerplate: the text and its neighbours decide.
 IN_DOUBT = 0.5
 START, EACH_WORD, MOST_WORDS, ALL_LINKS, SENTENCE, HEADING, LEGAL = -0.2, 0.08, 25, -4.0, 0.5, 1.0, -2.0
 LEGAL_LINE = re.compile(r"©|\bcopyright\b|all rights reserved|privacy policy|terms of (use|service)", re.IGNORECASE)
@@ -70,6 +72,7 @@ class _Open(NamedTuple):
     number: int
     place: float  # evidence from this element and those around it
     unseen: bool
+    block: int = 0  # position of the innermost open element that starts a block, itself included
     title: str = ""  # the id, if it alone speaks against an element inside content
 
 
@@ -87,6 +90,8 @@ def place_evidence(tag: str, attributes: Sequence[tuple[str, str | None]], aroun
     if tag in BOILERPLATE_TAGS or tag == "header" and around <= 0 or against and not speaks_for or against & COMMENT_WORDS:
         if len(against) == 1 and not against & COMMENT_WORDS and only_id_against(tag, attributes, around):
             return IN_DOUBT
+        if around > 0 and len(against) == 1 and against <= TOPIC_WORDS and tag not in BOILERPLATE_TAGS and not values.get("role"):
+            return IN_DOUBT
         return IN_BOILERPLATE
     if tag in CONTENT_TAGS or speaks_for and not against:
         return max(around, CONTENT_IN_BOILERPLATE) if around < 0 else IN_CONTENT
@@ -104,20 +109,26 @@ def letters_of(text: str) -> str:
 
 
 class BlockReader(HTMLParser):
-    """Reads a page, however broken, into blocks of text in page order."""
+    """Reads a page, however broken, into blocks of text in page order.
+
+    Where the open elements of each tag and title stand is kept at hand, so
+    the time grows with the page even if thousands of elements stay open.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [_Open("", 0, 0.0, False)]
-        self.elements, self.links = 0, 0
+        self.standing: dict[str, list[int]] = defaultdict(list)
+        self.titled: dict[str, list[int]] = defaultdict(list)
+        self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in BLOCKS), 0)
+            inner = self.open[-1].block
             if self.open[inner].tag in HEADINGS:
                 self.trust_titles(letters_of(text))
             words = text.count(" ") + 1
@@ -129,12 +140,17 @@ class BlockReader(HTMLParser):
 
     def trust_titles(self, heading: str) -> None:
         """An id that repeats the heading of its element is a title and no sign of boilerplate."""
-        for i, element in enumerate(self.open):
-            if element.title and element.title == heading:
-                self.open[i:] = [e._replace(place=max(e.place, IN_DOUBT)) for e in self.open[i:]]
+        places = self.titled.pop(heading, None)
+        if places:
+            self.open[places[0] :] = [
+                e._replace(place=max(e.place, IN_DOUBT), title="" if e.title == heading else e.title) for e in self.open[places[0] :]
+            ]
 
     def close_to(self, depth: int) -> None:
-        self.links -= sum(e.tag == "a" for e in self.open[depth:])
+        for element in self.open[depth:]:
+            self.standing[element.tag].pop()
+            if element.title:
+                self.titled[element.title].pop()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -142,13 +158,9 @@ class BlockReader(HTMLParser):
             self.close_to(len(self.open) - 1)
         if tag in BLOCKS:
             self.end_block()
-            ended = CLOSES.get(tag, frozenset())
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag == "p" or self.open[i].tag in ended:
-                    self.close_to(i)
-                    break
-                if self.open[i].tag in BLOCKS:
-                    break
+            inner = self.open[-1].block
+            if self.open[inner].tag == "p" or self.open[inner].tag in CLOSES.get(tag, frozenset()):
+                self.close_to(inner)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
@@ -157,30 +169,31 @@ class BlockReader(HTMLParser):
             place, title = place_evidence(tag, attrs, around.place), ""
             if place == IN_BOILERPLATE and only_id_against(tag, attrs, around.place):
                 title = letters_of(dict(attrs)["id"] or "")
-            self.open.append(_Open(tag, self.elements, place, around.unseen or tag in UNSEEN, "" if title in COMMENT_WORDS else title))
-            self.links += tag == "a"
+            title, position = "" if title in COMMENT_WORDS else title, len(self.open)
+            self.open.append(_Open(tag, self.elements, place, around.unseen or tag in UNSEEN, position if tag in BLOCKS else around.block, title))
+            self.standing[tag].append(position)
+            if title:
+                self.titled[title].append(position)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and any(e.tag in FOREIGN for e in self.open):
+        if tag not in VOID and any(self.standing[t] for t in FOREIGN):
             self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                self.close_to(i)
-                break
-            if tag not in BLOCKS and self.open[i].tag in BLOCKS:
-                break
+        places = self.standing[tag]
+        # An inline element does not end the blocks inside it.
+        if places and (tag in BLOCKS or places[-1] > self.open[-1].block):
+            self.close_to(places[-1])
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and not data.isspace():
             self.close_to(len(self.open) - 1)
         if not self.open[-1].unseen:
             self.parts.append(data)
-            if self.links:
+            if self.standing["a"]:
                 self.linked += len(data)
 
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -135,6 +136,30 @@ def test_titles_as_ids_do_not_make_boilerplate():
     assert not {"Another page", "One more page", "Comments", "I disagree with all of this, says a reader."} & set(found)
 
 
+def test_article_parts_may_have_names_that_sound_like_boilerplate():
+    text = "One two three."
+    parts = ['<p class="notice">{}</p>', '<section class="discussion"><p>{0}<p>{0}</section>', '<div class="share-of-market">{}</div>', '<h2 class="form">{}</h2>']
+    for part in parts:
+        page = f"<body><article><p>{text}</p>{part.format('Four five six.')}<p>{text}</p></article>"
+        assert main_text.main_text(page).split("\n")[1:-1] == ["Four five six."] * part.count("{"), part
+    for part in ('<div class="ad">{}</div>', '<div class="comments"><p>{}</p></div>', '<form class="form">{}</form>', '<div role="search">{}</div>'):
+        page = f"<body><article><p>{text}</p>{part.format('Four five six.')}<p>{text}</p></article>"
+        assert main_text.main_text(page) == f"{text}\n{text}", part
+    links = '<div class="share"><a href=/a>Send it to friends</a></div><div class="related"><ul><li><a href=/b>Another page</a><li><a href=/c>One more</a></ul></div>'
+    assert main_text.main_text(f"<body><article><p>{text}</p><p>{text}</p>{links}</article>") == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("opened, repeated", [("<div>", "</p>"), ("<b>", "<h2>A</h2>"), ("<i><div><b>", "</i>"), ('<article><div id="related-work">', "<h2>A</h2>")])
+def test_open_elements_and_stray_tags_take_linear_time(opened, repeated):
+    def seconds(count):
+        start = time.process_time()
+        main_text.read_blocks(opened * count + repeated * count)
+        return time.process_time() - start
+
+    # Eight times the page; sixty-four times as long if each tag visited all open elements.
+    assert seconds(16_000) < 24 * max(seconds(2_000), 0.01)
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
