@@ -71,3 +71,14 @@ def test_files_of_any_age_are_loaded(spark, scratch):
         drop_file(spark, feed, name, [record(f"l/{name}.csv", 1, "1/5/2021", "10.00")], time)
         landing.start_raw_landing(landing.sale_record_stream(spark, feed, schema), table, checkpoint).awaitTermination()
     assert spark.read.parquet(table).count() == 2
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    feed, log = os.path.join(scratch, "feed"), os.path.join(scratch, "log")
+    os.makedirs(feed)
+    for i in range(4):
+        drop_file(spark, feed, f"f{i}", [record(f"l/{i}.csv", 1, f"{i + 1}/5/2021", "1")], 1_000_000 + i)
+    stream = landing.sale_record_stream(spark, feed, spark.createDataFrame([], SCHEMA).schema)
+    landing.start_change_log(landing.product_totals_updates(stream), log, os.path.join(scratch, "ckpt")).awaitTermination()
+    # One product, so one row for each batch that holds sales.
+    assert [(r.total_units_sold, r.order_count) for r in spark.read.parquet(log).collect()] == [(4, 4)]
