@@ -5,6 +5,7 @@ The records are made up for the test.
 
 import glob
 import os
+import re
 import shutil
 import tempfile
 
@@ -82,3 +83,10 @@ def test_small_files_share_a_batch(spark, scratch):
     landing.start_change_log(landing.product_totals_updates(stream), log, os.path.join(scratch, "ckpt")).awaitTermination()
     # One product, so one row for each batch that holds sales.
     assert [(r.total_units_sold, r.order_count) for r in spark.read.parquet(log).collect()] == [(4, 4)]
+
+
+def test_product_totals_shuffle_keys_instead_of_descriptions(spark, scratch, capsys):
+    stream = landing.sale_record_stream(spark, scratch, spark.createDataFrame([], SCHEMA).schema)
+    landing.product_totals_updates(stream).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("product_description" in columns for columns in shuffled)
