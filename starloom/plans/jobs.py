@@ -15,7 +15,6 @@ once the tables are stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -59,23 +58,30 @@ def star_build(
 ) -> dict[str, DataFrame]:
     """Land the raw table and publish the star; returns every stored table read back."""
     require_csv_files(landing_files)
-    return _build_star(sale_records.sparkSession, lambda: sale_records, warehouse, loaded_at)
+    return _build_star(sale_records, warehouse, loaded_at)
 
 
 def csv_star_build(
     spark: SparkSession, folder: str, warehouse: str, loaded_at: Column | None = None
 ) -> dict[str, DataFrame]:
     """`star_build` from the CSV files of a folder, at any depth."""
-    return _build_star(spark, lambda: read_landing_csv(spark, folder), warehouse, loaded_at)
-
-
-def _build_star(
-    spark: SparkSession, sale_records: Callable[[], DataFrame], warehouse: str, loaded_at: Column | None
-) -> dict[str, DataFrame]:
     version = new_set_version()
     # Copies made while reading go before the star is built, as they can be as large as the files.
     with removing_copies(spark):
-        raw = publish(raw_landing(sale_records()), warehouse, "raw_landing", version=version)
+        raw = publish(raw_landing(read_landing_csv(spark, folder)), warehouse, "raw_landing", version=version)
+    return _star_of(raw, warehouse, version, loaded_at)
+
+
+def _build_star(sale_records: DataFrame, warehouse: str, loaded_at: Column | None) -> dict[str, DataFrame]:
+    version = new_set_version()
+    with removing_copies(sale_records.sparkSession):
+        raw = publish(raw_landing(sale_records), warehouse, "raw_landing", version=version)
+    return _star_of(raw, warehouse, version, loaded_at)
+
+
+def _star_of(raw: DataFrame, warehouse: str, version: str, loaded_at: Column | None) -> dict[str, DataFrame]:
+    """Publish the star of a stored raw table under the same version."""
+    spark = raw.sparkSession
     stored: dict[str, DataFrame] = {"raw_landing": raw}
     with removing_copies(spark):
         # Each dimension reads its own columns of the raw table; dates and the fact share a narrow copy without them.
