@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import month_start
+from starloom.operators.key_sets import key_words, mark_keys
 from starloom.plans.star import sales, typed
 from starloom.schema import CUSTOMER, DATE_FIELDS, DIMENSIONS, DOUBLE_FIELDS, INTEGER_FIELDS, PRODUCT, SELLER, SOURCE_FIELDS
 
@@ -63,11 +64,14 @@ def duplicate_sales(raw: DataFrame) -> DataFrame:
     Copies are rare, so candidates are found first by a 64-bit hash of the
     fields, which aggregates one long column instead of fifty strings. Only
     records whose hash occurs twice are grouped by the full field values,
-    so the result is exact whatever the hash collisions.
+    so the result is exact whatever the hash collisions. Their keys are sent to
+    the records as bits: joined by hash, all records would be shuffled once the
+    copies are too many to broadcast.
     """
-    hashed = raw.withColumn("_h", F.xxhash64(*SOURCE_FIELDS))
+    hashed = raw.select("raw_sale_key", F.xxhash64(*SOURCE_FIELDS).alias("_h"))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(1)).select("_h")
-    candidates = hashed.join(repeated, on="_h", how="left_semi")
+    words = key_words(hashed.join(repeated, on="_h", how="left_semi"), "raw_sale_key")
+    candidates = mark_keys(raw, words, "raw_sale_key", "_candidate").where("_candidate")
     per_file = candidates.groupBy(*SOURCE_FIELDS, "source_file").agg(
         F.min("raw_sale_key").alias("_first"), F.count(F.lit(1)).alias("_copies")
     )
