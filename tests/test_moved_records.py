@@ -1,7 +1,10 @@
 """What is shuffled when tables are too large to broadcast. All sales are made up for the tests."""
 
+import re
+
 import pytest
 
+from starloom.plans import cube
 from starloom.plans.checks import duplicate_sales
 from starloom.schema import SOURCE_FIELDS
 
@@ -25,3 +28,19 @@ def test_only_copied_sales_are_shuffled(spark, no_broadcast, capsys):
     found.explain()
     assert sorted(map(tuple, found.collect())) == [(1, 3, 1), (4, 2, 2)]
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_cube_counts_buyers_without_shuffling_them_for_each_subset(spark, capsys, monkeypatch):
+    monkeypatch.setattr(cube, "SUMS_PER_TASK", 2)
+    sales = [("1/5/2021", "Peru", "7"), ("2/5/2021", "Peru", "7"), ("4/5/2021", "Peru", "7"), ("4/5/2021", "Chile", "8"), (None, "Chile", None), (None, None, None)]
+    rows = [{"sale_date": d, "store_country": c, "sale_customer_id": i, "sale_quantity": "2", "sale_total_price": "0.1"} for d, c, i in sales]
+    found = cube.sales_cube(_records(spark, rows, "unused"))
+    found.explain("formatted")
+    totals = {(r.grouped_by, str(r.quarter_start), r.store_country): (r.revenue, r.units, r.order_count, r.customers) for r in found.collect()}
+    assert totals["", "None", None] == (0.6, 12, 6, 2)
+    assert totals["store_country", "None", "Peru"] == (0.3, 6, 3, 1)
+    assert totals["quarter_start", "2021-04-01", None] == (0.2, 4, 2, 2)
+    assert totals["quarter_start", "None", None] == (0.2, 4, 2, 0)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("grouped_by" in columns for columns in shuffled)
+    assert not any("grouped_by" in columns and "sale_customer_id" in columns for columns in shuffled)
