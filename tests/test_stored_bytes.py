@@ -4,8 +4,8 @@ import glob
 
 import pyarrow.parquet as pq
 
-from starloom.plans.star import distinct_tuples, with_business_keys
-from starloom.schema import DOUBLE_FIELDS, INTEGER_FIELDS, PRODUCT, SOURCE_FIELDS
+from starloom.plans.star import distinct_tuples, narrow_sales, with_business_keys
+from starloom.schema import DIMENSIONS, DOUBLE_FIELDS, INTEGER_FIELDS, PRODUCT, SOURCE_FIELDS
 from starloom.sources.store import publish
 
 
@@ -24,3 +24,11 @@ def test_tuples_get_the_keys_that_sales_have(spark):
     found = {(r[PRODUCT.business_key].hex(), str(r.product_price)) for r in distinct_tuples(typed, PRODUCT).collect()}
     keys = [r[PRODUCT.business_key] for r in with_business_keys(typed).collect()]
     assert found == {(keys[0], "0.0"), (keys[1], "0.0"), (keys[2], "1.5"), (keys[4], "None")} and len(found) == 4
+
+
+def test_copied_sales_hold_short_keys(spark):
+    types = {f: "double" for f in DOUBLE_FIELDS} | {f: "int" for f in INTEGER_FIELDS} | {"sale_date": "date"}
+    schema = "raw_sale_key long, " + ", ".join(f"{a} {types.get(a, 'string')}" for a in SOURCE_FIELDS)
+    keyed = with_business_keys(spark.createDataFrame([(1, *[None] * len(SOURCE_FIELDS))], schema))
+    [sale], [copy] = keyed.collect(), narrow_sales(keyed).collect()
+    assert [copy[d.business_key].hex() for d in DIMENSIONS] == [sale[d.business_key][:32] for d in DIMENSIONS]
