@@ -9,6 +9,7 @@ import re
 import shutil
 import tempfile
 
+from starloom.operators.lines import line_words, unseen_lines
 from starloom.schema import SOURCE_FIELDS
 from starloom.streaming import landing
 
@@ -90,3 +91,25 @@ def test_product_totals_shuffle_keys_instead_of_descriptions(spark, scratch, cap
     landing.product_totals_updates(stream).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert shuffled and not any("product_description" in columns for columns in shuffled)
+
+
+def test_landing_adds_what_a_stopped_batch_left_out(spark, scratch):
+    feed, table, ckpt = (os.path.join(scratch, p) for p in ("feed", "raw", "ckpt"))
+    os.makedirs(feed)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    drop_file(spark, feed, "f1", [record("l/a.csv", n, f"{n}/5/2021", "1") for n in (1, 2, 70)] + [record("l/a.csv", None, None, "1")] * 2, 1_000_000)
+    landing.start_raw_landing(landing.sale_record_stream(spark, feed, schema), table, ckpt).awaitTermination()
+    # As if the second batch had stopped after one of its lines was stored.
+    stored = spark.read.parquet(os.path.join(table, "load_batch=0")).where("source_line = 1").selectExpr("source_file", "5L source_line", "* except (source_file, source_line)")
+    stored.write.parquet(os.path.join(table, "load_batch=1"))
+    drop_file(spark, feed, "f2", [record("l/a.csv", n, f"{n}/5/2021", "1") for n in (5, 6, 6, 70, None)], 2_000_000)
+    landing.start_raw_landing(landing.sale_record_stream(spark, feed, schema), table, ckpt).awaitTermination()
+    assert sorted((r.source_line or 0, r.load_batch) for r in spark.read.parquet(table).collect()) == [(0, 0), (1, 0), (2, 0), (5, 1), (6, 1), (70, 0)]
+
+
+def test_landing_does_not_shuffle_records(spark, capsys):
+    lines = spark.createDataFrame([record("l/a.csv", n, "1/5/2021", "1") for n in range(9)], SCHEMA).localCheckpoint()
+    unseen = unseen_lines(lines, line_words(lines.where("source_line < 4")))
+    unseen.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.source_line for r in unseen.collect()) == [4, 5, 6, 7, 8]
